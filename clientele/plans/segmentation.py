@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.operators import profiling, rfm
-from clientele.plans.common import clean
+from clientele.operators import clustering, profiling, rfm
+from clientele.plans.common import clean, latest_run
+from clientele.sources.model_store import SavedRun
 
 
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +31,100 @@ def rfm_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.scaler_stats(rfm.log_features(_rfm(spark, data_dir)))
+
+
+# ------------------------------------------------------------ saved-model scoring
+
+def scored_customers(spark: SparkSession, data_dir: str, run: SavedRun | None = None) -> DataFrame:
+    """RFM, z-features, cluster and dist2 of every clean customer under a saved run."""
+    run = run or latest_run(spark, data_dir)
+    run.require_segmentation()
+    z = run.scaler.apply(rfm.log_features(_rfm(spark, data_dir)))
+    return clustering.assign_clusters(z, run.centroids)
+
+
+def rfm_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = latest_run(spark, data_dir)
+    run.require_segmentation()
+    z = run.scaler.apply(rfm.log_features(_rfm(spark, data_dir)))
+    return z.select("customer_id", "z_recency", "z_log_frequency", "z_log_monetary")
+
+
+def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest saved centroid of every customer, with the squared distance."""
+    return scored_customers(spark, data_dir).select("customer_id", "cluster", "dist2")
+
+
+def kmeans_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = latest_run(spark, data_dir)
+    return scored_customers(spark, data_dir, run).agg(F.sum("dist2").alias("inertia")).select(
+        F.lit(run.run_id).cast("long").alias("run_id"), F.lit(run.k).cast("int").alias("k"), "inertia")
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.cluster_profiles(scored_customers(spark, data_dir)).select(
+        "cluster", F.col("customers").cast("long"), "mean_recency", "mean_frequency", "mean_monetary")
+
+
+def cluster_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    prof = clustering.cluster_profiles(scored_customers(spark, data_dir))
+    return clustering.cluster_ranks(prof).select("cluster", "mr", "fr", "rr")
+
+
+def segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    prof = clustering.cluster_profiles(scored_customers(spark, data_dir))
+    return clustering.segment_labels(clustering.cluster_ranks(prof)).select("cluster", "rfm_segment")
+
+
+def labelled_customers(spark: SparkSession, data_dir: str, run: SavedRun | None = None) -> DataFrame:
+    """Scored customers with their segment label; reused by every segment report."""
+    return clustering.label_customers(scored_customers(spark, data_dir, run))
+
+
+def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labelled_customers(spark, data_dir).select("customer_id", "cluster", "rfm_segment")
+
+
+def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (labelled_customers(spark, data_dir).groupBy("rfm_segment").agg(F.count("*").alias("customers"))
+            .orderBy(F.desc("customers"), "rfm_segment"))
+
+
+def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (labelled_customers(spark, data_dir).groupBy("rfm_segment")
+            .agg(F.count("*").alias("customers"), F.avg("monetary").alias("mean_monetary"),
+                 F.avg(F.col("frequency").cast("double")).alias("mean_frequency"),
+                 F.avg(F.col("recency").cast("double")).alias("mean_recency"))
+            .orderBy(F.desc("mean_monetary")))
+
+
+def segment_region_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and revenue per (segment, first recorded region); a null region is its own group."""
+    attrs = rfm.rfm_attributes(clean(spark, data_dir).select("customer_id", "region", "row_id"), ("region",))
+    seg = labelled_customers(spark, data_dir).select("customer_id", "rfm_segment", "monetary")
+    return (seg.join(attrs, "customer_id")
+            .groupBy("rfm_segment", "region")
+            .agg(F.count("*").alias("customers"), F.sum("monetary").alias("monetary")))
+
+
+def _silhouette_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scored_customers(spark, data_dir).select(F.col("customer_id").alias("aid"), "cluster",
+                                                    *clustering.Z)
+
+
+def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean silhouette under the saved clustering: every customer is an anchor."""
+    pts = _silhouette_points(spark, data_dir).persist()
+    return clustering.silhouette(pts).select("silhouette", "clusters")
+
+
+def silhouette_estimate(spark: SparkSession, data_dir: str, max_anchors: int = 20_000) -> DataFrame:
+    """Mean silhouette from at most ``max_anchors`` hash-chosen anchors, each against every customer.
+
+    With 20,000 anchors the standard error of the mean is below 0.004 for any
+    clustering (s lies in [−1, 1] and its spread is far below 1 in practice);
+    with at most that many customers every customer is an anchor and the value is exact.
+    """
+    pts = _silhouette_points(spark, data_dir).persist()
+    anchors = pts.orderBy(F.xxhash64("aid"), "aid").limit(max_anchors)
+    return clustering.silhouette(pts, anchors).select("silhouette", F.col("anchors").cast("long"))
