@@ -17,6 +17,11 @@ from clientele.functions.dates import month_index, month_label, month_start
 def customer_months(tx: DataFrame) -> DataFrame:
     """(customer_id, order_month, cohort_month, month_index): one row per active customer-month."""
     cm = tx.select("customer_id", month_start(F.col("order_date")).alias("order_month")).distinct()
+    return with_cohort(cm)
+
+
+def with_cohort(cm: DataFrame) -> DataFrame:
+    """Adds cohort_month and month_index to distinct (customer_id, order_month) pairs."""
     cohort = F.min("order_month").over(Window.partitionBy("customer_id"))
     return (cm.withColumn("cohort_month", cohort)
             .withColumn("month_index", month_index(F.col("order_month"), F.col("cohort_month"))))
@@ -28,6 +33,11 @@ def cohort_counts(tx: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("customers")))
 
 
+def cohort_counts_from_pairs(pairs: DataFrame) -> DataFrame:
+    """cohort_counts from distinct (customer_id, order_month) pairs."""
+    return with_cohort(pairs).groupBy("cohort_month", "month_index").agg(F.count("*").alias("customers"))
+
+
 def cohort_count_arrays(counts: DataFrame) -> DataFrame:
     """One row per cohort: counts[i] = active customers at month i, null when none, i = 0 … K.
 
