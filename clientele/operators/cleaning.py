@@ -32,20 +32,26 @@ def drop_copies(df: DataFrame, copy_key: str | None = None) -> DataFrame:
     """Keep one row of each group of exact copies.
 
     Without ``copy_key`` rows must agree in every column.  With it, rows that
-    share the key are known to be copies, so the key alone decides; Catalyst
-    can then prune the columns no later step reads.
+    share the key are known to be copies, so any projection that keeps the key
+    can be de-duplicated on its own columns: the scan reads only what later
+    steps need and the distinct is a hash aggregation.
     """
-    if copy_key is None:
-        return df.dropDuplicates()
-    return df.dropDuplicates([copy_key])
+    if copy_key is not None and copy_key not in df.columns:
+        raise ValueError(f"the copy key {copy_key!r} must be kept in the projection")
+    return df.distinct()
 
 
-def clean_lines(raw: DataFrame, dedup: bool = True, copy_key: str | None = None) -> DataFrame:
+def clean_lines(raw: DataFrame, dedup: bool = True, copy_key: str | None = None,
+                cols: list[str] | None = None) -> DataFrame:
     """Valid, positive, de-duplicated order lines with the input's columns unchanged.
 
     Nothing is trimmed, case-folded or repaired.  Idempotent: cleaning a clean
     table returns it unchanged.  ``dedup=False`` keeps repeats (the model
-    evaluation counts them).
+    evaluation counts them).  ``cols`` projects the result; with a
+    ``copy_key`` the projection happens before the de-duplication.
     """
     out = positive_sales(drop_incomplete(raw))
+    if cols is not None:
+        keep = list(dict.fromkeys(([copy_key] if copy_key else []) + list(cols)))
+        out = out.select(*keep)
     return drop_copies(out, copy_key) if dedup else out

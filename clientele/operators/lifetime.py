@@ -7,7 +7,7 @@ bounded number of rows even for the largest account.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.functions import lifetime as fx
@@ -15,7 +15,7 @@ from clientele.functions import lifetime as fx
 HORIZONS = (90, 180, 365)
 
 
-def purchase_summary(tx: DataFrame) -> DataFrame:
+def purchase_summary(tx: DataFrame, as_of: Column | None = None) -> DataFrame:
     """customer_id, x, t_x, T, m for every clean customer.
 
     Purchase days are distinct calendar dates; x = days − 1; t_x = first to
@@ -23,7 +23,7 @@ def purchase_summary(tx: DataFrame) -> DataFrame:
     m = mean daily spend over the days after the first (0 when x = 0).
     """
     days = tx.groupBy("customer_id", F.to_date("order_date").alias("day")).agg(F.sum("sales").alias("day_sales"))
-    last_day = days.select(F.max("day")).scalar()
+    last_day = F.to_date(as_of) if as_of is not None else days.select(F.max("day")).scalar()
     first = F.min("day").over(Window.partitionBy("customer_id"))
     per = (days.withColumn("first_day", first)
            .groupBy("customer_id")

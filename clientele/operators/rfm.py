@@ -33,15 +33,17 @@ def customer_activity(tx: DataFrame) -> DataFrame:
     )
 
 
-def rfm_table(tx: DataFrame) -> DataFrame:
+def rfm_table(tx: DataFrame, as_of: Column | None = None) -> DataFrame:
     """customer_id, recency, frequency, monetary.
 
     recency counts whole days from the customer's last order to the day after
     the latest order in the data, so it is at least 1.  frequency counts
-    distinct non-null order ids; monetary is the sales sum.
+    distinct non-null order ids; monetary is the sales sum.  ``as_of`` is the
+    latest order date when the caller has it cheaper than from ``tx``.
     """
     act = customer_activity(tx)
-    reference = act.select(F.max("last_order_date")).scalar() + F.expr("INTERVAL 1 DAY")
+    latest = as_of if as_of is not None else act.select(F.max("last_order_date")).scalar()
+    reference = latest + F.expr("INTERVAL 1 DAY")
     return act.select(
         "customer_id",
         whole_days_between(F.col("last_order_date"), reference).alias("recency"),

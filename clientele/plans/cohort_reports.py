@@ -12,7 +12,7 @@ from clientele.sources.sinks import write_csv
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_counts(clean(spark, data_dir).select("customer_id", "order_date"))
+    return cohorts.cohort_counts(clean(spark, data_dir, "customer_id", "order_date"))
 
 
 def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,21 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_order_lines(spark, data_dir)
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, de-duplicated order lines (copies found by row_id, so scans stay pruned)."""
-    return clean_lines(order_lines(spark, data_dir), copy_key=COPY_KEY)
+def clean(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Clean, de-duplicated order lines, optionally only ``cols`` (plus row_id).
+
+    Copies share a row_id, so the projection runs before the de-duplication
+    and the scan reads only the named columns.
+    """
+    return clean_lines(order_lines(spark, data_dir), copy_key=COPY_KEY, cols=list(cols) if cols else None)
+
+
+def latest_order_date(spark: SparkSession, data_dir: str):
+    """The latest clean order date as a scalar subquery; copies do not change a maximum,
+    so it needs no de-duplication shuffle."""
+    from pyspark.sql import functions as F
+    return (clean_lines(order_lines(spark, data_dir), dedup=False)
+            .select(F.max("order_date")).scalar())
 
 
 def lines_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,17 +34,18 @@ def duplicate_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.dataset_profile(clean(spark, data_dir), n_columns=len(ORDER_LINE_COLUMNS))
+    return profiling.dataset_profile(clean(spark, data_dir, "order_date", "customer_id", "order_id", "sales"),
+                                     n_columns=len(ORDER_LINE_COLUMNS))
 
 
 def line_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten clean lines with the smallest row_id."""
-    return profiling.preview(clean(spark, data_dir),
+    return profiling.preview(clean(spark, data_dir, "order_id", "order_date", "customer_id", "category", "sales"),
                              ["row_id", "order_id", "order_date", "customer_id", "category", "sales"])
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar attributes of every clean line, keyed by row_id."""
-    return with_calendar(clean(spark, data_dir).select("row_id", "order_date")).select(
+    return with_calendar(clean(spark, data_dir, "order_date")).select(
         "row_id", F.col("year").cast("int"), F.col("month_num").cast("int"), "month_name", "month_short",
         "month_start", "weekday_name")

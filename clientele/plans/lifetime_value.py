@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from clientele.functions import lifetime as fx
 from clientele.operators import lifetime, profiling
 from clientele.operators.quantiles import exact_quantiles
-from clientele.plans.common import clean, latest_run
+from clientele.plans.common import clean, latest_order_date, latest_run
 from clientele.plans.segmentation import labelled_customers
 from clientele.sources.model_store import SavedRun
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifetime.purchase_summary(clean(spark, data_dir).select("customer_id", "order_date", "sales", "row_id"))
+    return lifetime.purchase_summary(clean(spark, data_dir, "customer_id", "order_date", "sales"),
+                                     as_of=latest_order_date(spark, data_dir))
 
 
 def purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +165,7 @@ def cohort_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     from clientele.functions.dates import month_start
     from clientele.operators.rfm import rfm_table
     run = latest_run(spark, data_dir)
-    tx = clean(spark, data_dir).select("customer_id", "order_id", "order_date", "sales", "row_id")
+    tx = clean(spark, data_dir, "customer_id", "order_id", "order_date", "sales")
     first = tx.groupBy("customer_id").agg(month_start(F.min("order_date")).alias("cohort_month"))
     money = rfm_table(tx).select("customer_id", "monetary")
     summ = lifetime.purchase_summary(tx)

@@ -13,55 +13,56 @@ from clientele.sources.sinks import write_csv
 
 
 def sales_by_month_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.sales_by_month_name(clean(spark, data_dir)).select(
+    return sales.sales_by_month_name(clean(spark, data_dir, "order_date", "sales")).select(
         F.col("month_num").cast("int"), "month_name", "sales")
 
 
 def peak_sales_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.peak_month(clean(spark, data_dir)).select(F.col("month_num").cast("int"), "month_name", "sales")
+    return sales.peak_month(clean(spark, data_dir, "order_date", "sales")).select(F.col("month_num").cast("int"), "month_name", "sales")
 
 
 def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.sales_by_year(clean(spark, data_dir)).select(F.col("year").cast("int"), "sales")
+    return sales.sales_by_year(clean(spark, data_dir, "order_date", "sales")).select(F.col("year").cast("int"), "sales")
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.yoy_growth(clean(spark, data_dir)).select(
+    return sales.yoy_growth(clean(spark, data_dir, "order_date", "sales")).select(
         F.col("prev_year").cast("int"), F.col("year").cast("int"), "sales", "prev_sales", "growth_pct")
 
 
 def monthly_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.monthly_sales(clean(spark, data_dir)).select(
+    return sales.monthly_sales(clean(spark, data_dir, "order_date", "sales")).select(
         F.col("year").cast("int"), F.col("month_num").cast("int"), "sales")
 
 
 def sales_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.sales_by_dimension(clean(spark, data_dir))
+    return sales.sales_by_dimension(clean(spark, data_dir, "category", "segment", "region", "sales"))
 
 
 def seasonality_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = sales.seasonality_pivot(clean(spark, data_dir))
+    out = sales.seasonality_pivot(clean(spark, data_dir, "order_date", "sales"))
     return out.withColumn("year", F.col("year").cast("int"))
 
 
 def top_category_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.top_values(clean(spark, data_dir), ("category", "region"))
+    return sales.top_values(clean(spark, data_dir, "category", "region", "sales"), ("category", "region"))
 
 
 def avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.avg_order_value(clean(spark, data_dir))
+    return sales.avg_order_value(clean(spark, data_dir, "order_id", "sales"))
 
 
 def export_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline KPIs, also written as a headed CSV folder."""
-    kpis = sales.kpi_summary(clean(spark, data_dir)).persist()
+    kpis = sales.kpi_summary(clean(spark, data_dir, "customer_id", "order_id", "sales")).persist()
     write_csv(kpis, new_output_dir(spark, "kpi_summary"), single_file=True)
     return kpis
 
 
 def export_sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales facts by category, region and segment, written as a headed CSV folder."""
-    facts = sales.sales_facts(clean(spark, data_dir)).select(
+    facts = sales.sales_facts(clean(spark, data_dir, "order_date", "category", "region", "segment", "order_id",
+                                    "customer_id", "sales", "profit")).select(
         F.col("year").cast("int"), F.col("month_num").cast("int"), "month_name", "category", "region", "segment",
         "total_sales", F.col("total_orders").cast("long"), F.col("total_customers").cast("long"),
         "avg_line_sales", "total_profit").persist()
@@ -75,7 +76,7 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     The sketch merges map-side, so the cost does not depend on how many
     customers a month has; the line count stays exact.
     """
-    tx = clean(spark, data_dir)
+    tx = clean(spark, data_dir, "order_date", "customer_id")
     return (tx.groupBy(month_start(F.col("order_date")).alias("month_start"))
             .agg(F.approx_count_distinct("customer_id", 0.01).cast("long").alias("customers"),
                  F.count("*").alias("lines"))

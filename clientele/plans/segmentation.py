@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.operators import clustering, profiling, rfm
-from clientele.plans.common import clean, latest_run
+from clientele.plans.common import clean, latest_order_date, latest_run
 from clientele.sources.model_store import SavedRun
 
 
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_table(clean(spark, data_dir).select("customer_id", "order_id", "order_date", "sales", "row_id"))
+    return rfm.rfm_table(clean(spark, data_dir, "customer_id", "order_id", "order_date", "sales"),
+                         as_of=latest_order_date(spark, data_dir))
 
 
 def rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's first recorded market segment and region."""
-    return rfm.rfm_attributes(clean(spark, data_dir).select("customer_id", "segment", "region", "row_id"))
+    return rfm.rfm_attributes(clean(spark, data_dir, "customer_id", "segment", "region"))
 
 
 def rfm_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_region_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and revenue per (segment, first recorded region); a null region is its own group."""
-    attrs = rfm.rfm_attributes(clean(spark, data_dir).select("customer_id", "region", "row_id"), ("region",))
+    attrs = rfm.rfm_attributes(clean(spark, data_dir, "customer_id", "region"), ("region",))
     seg = labelled_customers(spark, data_dir).select("customer_id", "rfm_segment", "monetary")
     return (seg.join(attrs, "customer_id")
             .groupBy("rfm_segment", "region")
