@@ -22,6 +22,12 @@ def purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(spark, data_dir)
 
 
+def purchase_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptive statistics of the repeat buyers' purchase summary (x, t_x, T, m), the inputs of the fits."""
+    rep = lifetime.repeat_purchasers(_summary(spark, data_dir)).persist()
+    return profiling.describe(rep, ["x", "t_x", "T", "m"])
+
+
 def _repeat(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetime.repeat_purchasers(_summary(spark, data_dir))
 
