@@ -7,6 +7,7 @@ with exact Lloyd steps so every centroid is the mean of its members.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -38,19 +39,26 @@ def _lloyd_polish(z: DataFrame, centroids: dict[int, tuple], max_iter: int = 100
     return cur
 
 
-def fit_kmeans(z: DataFrame, k: int, n_init: int = 10, seed: int = 42, max_iter: int = 300) -> KMeansFit:
+def fit_kmeans(z: DataFrame, k: int, n_init: int = 10, seed: int = 42, max_iter: int = 300,
+               parallel_starts: int = 4, rank_tol: float = 1e-6) -> KMeansFit:
     """Best of ``n_init`` seeded MLlib fits by inertia; clusters renumbered by descending log-monetary centroid.
 
-    ``z`` holds the z_* feature columns and should be cached by the caller.
+    The starts run to ``rank_tol`` (enough to rank them); only the winner is
+    then iterated to an exact fixed point.  ``z`` holds the z_* feature columns
+    and should be cached by the caller.
     """
-    vec = VectorAssembler(inputCols=list(Z), outputCol="features").transform(z).select("features", *Z)
-    best = None
-    for i in range(n_init):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-10, initMode="k-means||").fit(vec)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, [tuple(float(v) for v in c) for c in model.clusterCenters()])
-    cents = {i: c for i, c in enumerate(best[1])}
+    vec = VectorAssembler(inputCols=list(Z), outputCol="features").transform(z).select("features").persist()
+
+    def one(s: int):
+        model = KMeans(k=k, seed=s, maxIter=max_iter, tol=rank_tol, initMode="k-means||").fit(vec)
+        return model.summary.trainingCost, s, [tuple(float(v) for v in c) for c in model.clusterCenters()]
+
+    # The starts are independent Spark jobs; submitting them together keeps the executors busy.
+    with ThreadPoolExecutor(max_workers=max(1, min(n_init, parallel_starts))) as pool:
+        fits = list(pool.map(one, [seed + i for i in range(n_init)]))
+    vec.unpersist()
+    best = min(fits, key=lambda f: (f[0], f[1]))
+    cents = {i: c for i, c in enumerate(best[2])}
     cents = _lloyd_polish(z.select(*Z), cents)
     order = sorted(cents, key=lambda c: -cents[c][2])
     renumbered = {new: cents[old] for new, old in enumerate(order)}
