@@ -247,7 +247,8 @@ def _report(spark: SparkSession, lines: DataFrame, run: SavedRun) -> DataFrame:
     cm = meta.get("customers_ltv")
     one = (eda.crossJoin(dates).crossJoin(top).crossJoin(checks))
     return one.select(
-        F.lit(run.trained_at).cast("timestamp_ntz").alias("trained_at"),
+        (F.to_timestamp_ntz(F.lit(run.trained_at.isoformat(sep=" "))) if run.trained_at is not None
+         else F.lit(None).cast("timestamp_ntz")).alias("trained_at"),
         F.round("total_revenue", 2).alias("total_revenue"),
         F.col("unique_customers").cast("long"), F.col("total_orders").cast("long"),
         F.round("avg_order_value", 2).alias("avg_order_value"),

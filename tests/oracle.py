@@ -32,13 +32,13 @@ def _key(row):
     return tuple((0, "") if v is None else (1, str(v)) for v in row)
 
 
-def differences(spark_df, data_dir, name):
+def differences(spark_df, data_dir, name, sql=None):
     con = duckdb.connect()
     for t in ("order_lines", "model_store", "line_feed"):
         p = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    res = con.execute(oracle_sql.load(name))
+    res = con.execute(sql if sql is not None else oracle_sql.load(name))
     dcols = [d[0].lower() for d in res.description]
     drows = sorted([tuple(_norm(v) for v in r) for r in res.fetchall()], key=_key)
     srows = sorted([tuple(_norm(v) for v in r) for r in spark_df.collect()], key=_key)
