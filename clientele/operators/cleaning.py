@@ -55,3 +55,36 @@ def clean_lines(raw: DataFrame, dedup: bool = True, copy_key: str | None = None,
         keep = list(dict.fromkeys(([copy_key] if copy_key else []) + list(cols)))
         out = out.select(*keep)
     return drop_copies(out, copy_key) if dedup else out
+
+
+class UnparseableDates(ValueError):
+    """Some non-null date text matched none of the accepted layouts."""
+
+
+def parse_date_columns(df: DataFrame, cols: Sequence[str], strict: bool = True) -> DataFrame:
+    """Text columns to zone-less timestamps (M/d/yyyy, yyyy-MM-dd, yyyy-MM-dd HH:mm:ss).
+
+    With ``strict`` a single aggregation counts text that parses to nothing and
+    raises with the count per column; otherwise such values become null.
+    """
+    from clientele.functions.parsing import cleaned_text, parse_timestamp
+    out = df
+    for c in cols:
+        out = out.withColumn(c, parse_timestamp(cleaned_text(F.col(c).cast("string"))))
+    if strict and cols:
+        bad = df.agg(*[F.count_if(cleaned_text(F.col(c).cast("string")).isNotNull()
+                                  & parse_timestamp(cleaned_text(F.col(c).cast("string"))).isNull()).alias(c)
+                       for c in cols]).first()
+        failing = {c: bad[c] for c in cols if bad[c]}
+        if failing:
+            raise UnparseableDates(f"unparseable date text per column: {failing}")
+    return out
+
+
+def coerce_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Text or numbers to double; anything that is not a plain decimal becomes null (never NaN)."""
+    from clientele.functions.parsing import cleaned_text, parse_decimal
+    out = df
+    for c in cols:
+        out = out.withColumn(c, parse_decimal(cleaned_text(F.col(c).cast("string"))))
+    return out

@@ -262,14 +262,35 @@ def _report(spark: SparkSession, lines: DataFrame, run: SavedRun) -> DataFrame:
         "ltv_in_range", "revenue_positive", "min_customers", "bgnbd_exists", "all_checks_passed")
 
 
+def nested_report(report: DataFrame, run: SavedRun) -> DataFrame:
+    """The report in its published layout: eda, ltv and rfm sections, model artifacts, checks."""
+    artifacts = {"scaler": run.scaler is not None, "kmeans": bool(run.centroids),
+                 "bgnbd": bool(run.bgnbd), "gamma_gamma": bool(run.gamma_gamma)}
+    checks = ["ltv_in_range", "revenue_positive", "min_customers", "bgnbd_exists"]
+    return report.select(
+        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss").alias("generated_at"),
+        F.date_format("trained_at", "yyyy-MM-dd'T'HH:mm:ss").alias("trained_at"),
+        F.struct("total_revenue", "unique_customers", "total_orders", "avg_order_value",
+                 F.struct(F.col("date_start").alias("start"), F.col("date_end").alias("end")).alias("date_range"),
+                 "top_category", "top_region").alias("eda"),
+        F.struct(F.col("customers_modelled"), "avg_ltv_12m", "median_ltv_12m", "top10_ltv_12m").alias("ltv"),
+        F.struct("optimal_k").alias("rfm"),
+        F.create_map(*[x for name, ok in artifacts.items()
+                       for x in (F.lit(name), F.struct(F.lit(ok).alias("exists")))]).alias("model_artifacts"),
+        F.map_from_arrays(F.array(*[F.lit(c) for c in checks]), F.array(*[F.col(c) for c in checks])).alias(
+            "sanity_checks"),
+        "all_checks_passed")
+
+
 def evaluate_models(spark: SparkSession, data_dir: str, run: SavedRun | None = None) -> DataFrame:
-    """One-row model report of the data and the latest run, also written as JSON (nulls kept).
+    """One-row model report of the data and the latest run; the nested report is written as JSON
+    with nulls kept.  A failed check is reported, never raised.
 
     The crossJoins only combine one-row aggregates.
     """
     run = run or latest_run(spark, data_dir)
     report = _report(spark, clean_lines(order_lines(spark, data_dir), dedup=False), run).persist()
-    write_json(report, new_output_dir(spark, "model_report"))
+    write_json(nested_report(report, run), new_output_dir(spark, "model_report"))
     return report
 
 

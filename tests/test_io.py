@@ -61,3 +61,26 @@ def test_feed_typing_is_zone_independent(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [dt.datetime(2024, 3, 10), dt.datetime(2024, 3, 10, 2, 30), None, None, None, None]
+
+
+def test_strict_date_parsing_raises(spark):
+    import pytest
+    from clientele.operators.cleaning import UnparseableDates, coerce_numeric, parse_date_columns
+    # Invented text fields, one with an impossible date and one with a malformed amount.
+    df = spark.createDataFrame([("1/2/2024", "12.5"), ("2024-13-45", "12d"), (None, "NA")], "d string, s string")
+    with pytest.raises(UnparseableDates):
+        parse_date_columns(df, ["d"])
+    lenient = parse_date_columns(df, ["d"], strict=False).collect()
+    assert [r["d"] for r in lenient] == [dt.datetime(2024, 1, 2), None, None]
+    assert [r["s"] for r in coerce_numeric(df, ["s"]).collect()] == [12.5, None, None]
+
+
+def test_nested_report_layout(spark, small_dir):
+    from clientele.plans import model_jobs
+    from clientele.plans.common import latest_run
+    run = latest_run(spark, small_dir)
+    flat = model_jobs.evaluate_models(spark, small_dir, run)
+    nested = model_jobs.nested_report(flat, run).first()
+    assert set(nested["eda"].asDict()) >= {"total_revenue", "date_range", "top_region"}
+    assert nested["model_artifacts"]["kmeans"]["exists"] is True
+    assert set(nested["sanity_checks"]) == {"ltv_in_range", "revenue_positive", "min_customers", "bgnbd_exists"}
