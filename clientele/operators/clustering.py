@@ -30,10 +30,6 @@ def assign_clusters(z: DataFrame, centroids: Mapping[int, Sequence[float]]) -> D
             .withColumn("dist2", F.col("_best.d")).drop("_best")
 
 
-def inertia(assigned: DataFrame) -> Column:
-    return F.sum("dist2")
-
-
 def cluster_profiles(rfm_assigned: DataFrame) -> DataFrame:
     """Per non-empty cluster: customers and the unrounded means of raw R, F, M."""
     return rfm_assigned.groupBy("cluster").agg(

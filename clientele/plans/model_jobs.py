@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.operators import clustering, fitting, kmeans, lifetime, rfm, sales
-from clientele.operators.cleaning import clean_lines
 from clientele.operators.quantiles import exact_quantiles
 from clientele.plans import cohort_reports, sales_reports
-from clientele.plans.common import clean, latest_run, model_store, order_lines
+from clientele.plans.common import latest_run, lines_with_repeats, model_store
 from clientele.plans.lifetime_value import _customer_scores, _summary
 from clientele.plans.segmentation import _rfm
 from clientele.session import new_output_dir, output_root
-from clientele.sources.model_store import (MODEL_STORE_SCHEMA, MissingModelError, SavedRun, latest_run_rows,
-                                           load_latest_run, next_run_id, save_run)
+from clientele.sources.model_store import (MODEL_STORE_SCHEMA, SavedRun, latest_run_rows, load_latest_run,
+                                           next_run_id, run_to_rows, save_run)
 from clientele.sources.sinks import write_csv, write_json
 
 BGNBD_PENALIZERS = (0.01, 0.1, 0.5, 1.0, 2.0)
@@ -230,7 +229,7 @@ def _checks(lines: DataFrame, run: SavedRun, min_ltv: float = 100.0, max_ltv: fl
 def sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks as (check_name, passed) rows; a failed check is data, not an error."""
     run = latest_run(spark, data_dir)
-    c = _checks(clean_lines(order_lines(spark, data_dir), dedup=False), run)
+    c = _checks(lines_with_repeats(spark, data_dir), run)
     names = ["ltv_in_range", "revenue_positive", "min_customers", "bgnbd_exists", "all_checks_passed"]
     stack = F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("passed")) for n in names]))
     return c.select(stack.alias("s")).select("s.*").filter(F.col("passed").isNotNull())
@@ -289,7 +288,7 @@ def evaluate_models(spark: SparkSession, data_dir: str, run: SavedRun | None = N
     The crossJoins only combine one-row aggregates.
     """
     run = run or latest_run(spark, data_dir)
-    report = _report(spark, clean_lines(order_lines(spark, data_dir), dedup=False), run).persist()
+    report = _report(spark, lines_with_repeats(spark, data_dir), run).persist()
     write_json(nested_report(report, run), new_output_dir(spark, "model_report"))
     return report
 
@@ -344,7 +343,6 @@ def train(spark: SparkSession, data_dir: str, n_init: int = 10) -> SavedRun:
 
 
 def _run_frame(spark: SparkSession, run: SavedRun) -> DataFrame:
-    from clientele.sources.model_store import run_to_rows
     return spark.createDataFrame(run_to_rows(run), MODEL_STORE_SCHEMA)
 
 
@@ -367,5 +365,3 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort_reports.export_cohort_retention(spark, data_dir)
     return report
 
-
-__all__ = ["MissingModelError"]
