@@ -1,69 +1,158 @@
-"""K-Means fitting on standardised RFM features with MLlib.
-
-MLlib's k-means|| initialisation and Lloyd iterations run distributed over
-the cached feature table; the best of several seeds is kept and finished
-with exact Lloyd steps so every centroid is the mean of its members.
+"""K-Means fitting on standardised RFM features with several k-means++ starts run together.
+
+All starts advance in lockstep: every pass over the cached feature table is
+one Spark job in which each partition assigns its points to the nearest
+centre of every start (numpy, vectorised) and emits per-start, per-cluster
+sums and counts; the driver only sees those few numbers.  Ten starts
+therefore cost as many passes over the data as one.
+
+Initialisation is k-means++ sampled exactly in a distributed way: the first
+centre of each start is the point with the smallest uniform random key, each
+further centre the point with the largest key ln(u)/D² (weighted reservoir
+sampling), where D² is the squared distance to the start's chosen centres.
+Iterations stop when no centre of any start moves, so the kept centres are
+the means of their members.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import zlib
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from clientele.operators.clustering import Z, assign_clusters
+from clientele.operators.clustering import Z
 
 
 @dataclass(frozen=True)
 class KMeansFit:
     centroids: dict[int, tuple[float, float, float]]
     inertia: float
-
-
-def _lloyd_polish(z: DataFrame, centroids: dict[int, tuple], max_iter: int = 100, tol: float = 1e-12) -> dict:
-    """Exact Lloyd steps until centroids stop moving; each step is one small aggregation."""
-    cur = dict(centroids)
-    for _ in range(max_iter):
-        rows = (assign_clusters(z, cur).groupBy("cluster").agg(*[F.avg(c).alias(c) for c in Z]).collect())
-        new = dict(cur)
-        for r in rows:
-            new[int(r["cluster"])] = tuple(float(r[c]) for c in Z)
-        shift = max(max(abs(a - b) for a, b in zip(new[k], cur[k])) for k in cur)
-        cur = new
-        if shift <= tol:
-            break
-    return cur
+    iterations: int = 0
+
+
+def _rng(seed: int, step: int) -> np.random.Generator:
+    ctx = TaskContext.get()
+    part = ctx.partitionId() if ctx is not None else 0
+    return np.random.default_rng([seed, step, part])
+
+
+def _d2(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distances, shape (starts, points, k)."""
+    return ((points[None, :, None, :] - centers[:, None, :, :]) ** 2).sum(axis=3)
+
+
+def _pick(data: DataFrame, centers: np.ndarray | None, n_starts: int, seed: int, step: int) -> np.ndarray:
+    """One k-means++ draw per start: a point with probability ∝ D² (uniform when ``centers`` is None)."""
+
+    def draw(batches):
+        best_key = np.full(n_starts, -np.inf)
+        best_pt = np.zeros((n_starts, len(Z)))
+        rng = _rng(seed, step)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pts = pdf[list(Z)].to_numpy(float)
+            u = rng.random((n_starts, len(pts)))
+            if centers is None:
+                keys = -u
+            else:
+                w = _d2(pts, centers).min(axis=2)
+                with np.errstate(divide="ignore"):
+                    keys = np.where(w > 0, np.log(u) / w, -np.inf)
+            idx = keys.argmax(axis=1)
+            top = keys[np.arange(n_starts), idx]
+            better = top > best_key
+            best_key = np.where(better, top, best_key)
+            best_pt[better] = pts[idx[better]]
+        yield pd.DataFrame({"s": np.arange(n_starts), "key": best_key,
+                            **{c: best_pt[:, i] for i, c in enumerate(Z)}})
+
+    rows = data.mapInPandas(draw, "s long, key double, " + ", ".join(f"{c} double" for c in Z)).collect()
+    out = np.zeros((n_starts, len(Z)))
+    best = np.full(n_starts, -np.inf)
+    for r in rows:
+        s = int(r["s"])
+        if r["key"] > best[s]:
+            best[s] = r["key"]
+            out[s] = [r[c] for c in Z]
+    return out
+
+
+def _lloyd_pass(data: DataFrame, centers: np.ndarray):
+    """Per start and cluster: coordinate sums and counts; per start: inertia against ``centers``."""
+    n_starts, k, _ = centers.shape
+
+    def stats(batches):
+        sums = np.zeros((n_starts, k, len(Z)))
+        counts = np.zeros((n_starts, k))
+        inertia = np.zeros(n_starts)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pts = pdf[list(Z)].to_numpy(float)
+            d2 = _d2(pts, centers)
+            lab = d2.argmin(axis=2)  # ties go to the smaller cluster id
+            inertia += d2.min(axis=2).sum(axis=1)
+            for s in range(n_starts):
+                np.add.at(sums[s], lab[s], pts)
+                counts[s] += np.bincount(lab[s], minlength=k)
+        s_idx, c_idx = np.meshgrid(np.arange(n_starts), np.arange(k), indexing="ij")
+        yield pd.DataFrame({"s": s_idx.ravel(), "c": c_idx.ravel(), "n": counts.ravel(),
+                            "inertia": np.where(c_idx.ravel() == 0, np.repeat(inertia, k), 0.0),
+                            **{z: sums[:, :, i].ravel() for i, z in enumerate(Z)}})
+
+    # One row per (partition, start, cluster): bounded by the partition count, summed here.
+    rows = data.mapInPandas(stats, "s long, c long, n double, inertia double, "
+                            + ", ".join(f"{z} double" for z in Z)).collect()
+    sums = np.zeros((n_starts, k, len(Z)))
+    counts = np.zeros((n_starts, k))
+    inertia = np.zeros(n_starts)
+    for r in rows:
+        s, c = int(r["s"]), int(r["c"])
+        counts[s, c] += r["n"]
+        inertia[s] += r["inertia"]
+        sums[s, c] += [r[z] for z in Z]
+    return sums, counts, inertia
 
 
 def fit_kmeans(z: DataFrame, k: int, n_init: int = 10, seed: int = 42, max_iter: int = 300,
-               parallel_starts: int = 4, rank_tol: float = 1e-6) -> KMeansFit:
-    """Best of ``n_init`` seeded MLlib fits by inertia; clusters renumbered by descending log-monetary centroid.
+               tol: float = 1e-12, max_partitions: int = 200) -> KMeansFit:
+    """Best of ``n_init`` k-means++ starts by inertia; clusters renumbered by descending log-monetary centroid.
 
-    The starts run to ``rank_tol`` (enough to rank them); only the winner is
-    then iterated to an exact fixed point.  ``z`` holds the z_* feature columns
-    and should be cached by the caller.
+    ``z`` holds the z_* feature columns; it is cached here for the passes.
     """
-    vec = VectorAssembler(inputCols=list(Z), outputCol="features").transform(z).select("features").persist()
-
-    def one(s: int):
-        model = KMeans(k=k, seed=s, maxIter=max_iter, tol=rank_tol, initMode="k-means||").fit(vec)
-        return model.summary.trainingCost, s, [tuple(float(v) for v in c) for c in model.clusterCenters()]
-
-    # The starts are independent Spark jobs; submitting them together keeps the executors busy.
-    with ThreadPoolExecutor(max_workers=max(1, min(n_init, parallel_starts))) as pool:
-        fits = list(pool.map(one, [seed + i for i in range(n_init)]))
-    vec.unpersist()
-    best = min(fits, key=lambda f: (f[0], f[1]))
-    cents = {i: c for i, c in enumerate(best[2])}
-    cents = _lloyd_polish(z.select(*Z), cents)
+    n = z.count()
+    if n < k:
+        raise ValueError(f"{n} points cannot form {k} clusters")
+    # About a million points per partition, at most ``max_partitions``: each pass returns
+    # starts × k rows per partition to the driver, so the partition count bounds that traffic.
+    parts = int(min(max_partitions, max(1, -(-n // 1_000_000))))
+    data = z.select(*Z).repartition(parts).persist()
+    base = zlib.crc32(f"{seed}:{k}".encode())
+    centers = np.zeros((n_init, k, len(Z)))
+    centers[:, 0] = _pick(data, None, n_init, base, 0)
+    for j in range(1, k):
+        centers[:, j] = _pick(data, centers[:, :j], n_init, base, j)
+    it = 0
+    for it in range(1, max_iter + 1):
+        sums, counts, _ = _lloyd_pass(data, centers)
+        # An empty cluster keeps its centre.
+        new = np.where(counts[..., None] > 0, sums / np.maximum(counts, 1)[..., None], centers)
+        shift = float(np.abs(new - centers).max())
+        centers = new
+        if shift <= tol:
+            break
+    _, _, inertia = _lloyd_pass(data, centers)
+    data.unpersist()
+    best = int(np.argmin(inertia))
+    cents = {c: tuple(float(v) for v in centers[best, c]) for c in range(k)}
     order = sorted(cents, key=lambda c: -cents[c][2])
-    renumbered = {new: cents[old] for new, old in enumerate(order)}
-    inertia = assign_clusters(z.select(*Z), renumbered).agg(F.sum("dist2")).first()[0]
-    return KMeansFit(renumbered, float(inertia))
+    renumbered = {new_id: cents[old] for new_id, old in enumerate(order)}
+    return KMeansFit(renumbered, float(inertia[best]), it)
 
 
 def k_candidates(n_customers: int, upper: int = 7, per_cluster: int = 20) -> list[int]:
