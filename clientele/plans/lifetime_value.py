@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clientele.functions import lifetime as fx
 from clientele.operators import lifetime, profiling
-from clientele.operators.quantiles import exact_quantiles
+from clientele.operators.quantiles import exact_summary
 from clientele.plans.common import clean, latest_order_date, latest_run
 from clientele.plans.segmentation import labelled_customers
 from clientele.sources.model_store import SavedRun
@@ -110,9 +110,8 @@ def _ltv_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ltv_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, exact median / p90 / p99 of non-null ltv_12m."""
-    vals = _ltv_values(spark, data_dir).filter(F.col("ltv_12m").isNotNull()).persist()
-    n, q = exact_quantiles(vals, "ltv_12m", (0.5, 0.9, 0.99))
-    mean = vals.agg(F.avg("ltv_12m")).first()[0]
+    vals = _ltv_values(spark, data_dir).filter(F.col("ltv_12m").isNotNull())
+    n, mean, q = exact_summary(vals, "ltv_12m", (0.5, 0.9, 0.99))
     return spark.createDataFrame([(n, mean, q[0.5], q[0.9], q[0.99])],
                                  "customers bigint, mean double, median double, p90 double, p99 double")
 

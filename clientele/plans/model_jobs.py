@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.operators import clustering, fitting, kmeans, lifetime, rfm, sales
-from clientele.operators.quantiles import exact_quantiles
+from clientele.operators.quantiles import exact_summary
 from clientele.plans import cohort_reports, sales_reports
 from clientele.plans.common import latest_run, lines_with_repeats, model_store
 from clientele.plans.lifetime_value import _customer_scores, _summary
@@ -190,8 +190,7 @@ def _ltv_summary(spark: SparkSession, data_dir: str, run: SavedRun) -> tuple[int
     scored = lifetime.with_ltv(summary, run.bgnbd, run.gamma_gamma).select("ltv_12m").persist()
     customers = scored.count()
     vals = scored.filter(F.col("ltv_12m").isNotNull())
-    n, q = exact_quantiles(vals, "ltv_12m", (0.5, 0.9))
-    mean = vals.agg(F.avg("ltv_12m")).first()[0]
+    n, mean, q = exact_summary(vals, "ltv_12m", (0.5, 0.9))
     return customers, {"mean": mean, "median": q[0.5], "p90": q[0.9]}
 
 

@@ -84,3 +84,33 @@ def test_nested_report_layout(spark, small_dir):
     assert set(nested["eda"].asDict()) >= {"total_revenue", "date_range", "top_region"}
     assert nested["model_artifacts"]["kmeans"]["exists"] is True
     assert set(nested["sanity_checks"]) == {"ltv_in_range", "revenue_positive", "min_customers", "bgnbd_exists"}
+
+
+def test_order_export_csv(spark):
+    import pytest
+    from clientele.operators.cleaning import UnparseableDates, clean_lines
+    from clientele.operators.rfm import rfm_table
+    from clientele.sources.csv_export import read_order_export
+    folder = _fresh("clientele-export-")
+    # Invented export lines: a quoted product name with doubled quotes and a comma,
+    # a Latin-1 accent, an 'NA' amount and a return.
+    text = ('Row ID,Order ID,Order Date,Ship Date,Customer ID,Customer Name,Segment,Region,Category,'
+            'Product Name,Sales,Quantity,Discount,Profit\n'
+            '1,o1,1/31/2020,2/2/2020,A,Zo\xeb Ahn,Consumer,West,Tech,"Chair 11"" x 48"", Smoke",100,2,0,10\n'
+            '2,o2,2020-02-01,2020-02-03,A,Zo\xeb Ahn,Consumer,West,Tech,Desk,NA,1,0,1\n'
+            '3,o3,2020-02-01 10:30:00,,B,Bo Li,Corporate,East,Office,Pen,-5,1,0,-1\n')
+    with open(os.path.join(folder, "export.csv"), "wb") as fh:
+        fh.write(text.encode("latin-1"))
+    df = read_order_export(spark, folder)
+    rows = {r["row_id"]: r for r in df.collect()}
+    assert rows[1]["product_name"] == 'Chair 11" x 48", Smoke' and rows[1]["customer_name"] == "Zo\xeb Ahn"
+    assert rows[1]["order_date"] == dt.datetime(2020, 1, 31) and rows[2]["sales"] is None
+    assert rows[3]["order_date"] == dt.datetime(2020, 2, 1, 10, 30) and rows[3]["ship_date"] is None
+    assert df.schema["quantity"].dataType.typeName() == "integer" and rows[1]["batch_ts"] is None
+    got = {r["customer_id"]: (r["recency"], r["frequency"], r["monetary"]) for r in rfm_table(clean_lines(df)).collect()}
+    assert got == {"A": (1, 1, 100.0)}
+    bad = os.path.join(_fresh("clientele-export-bad-"), "export.csv")
+    with open(bad, "w") as fh:
+        fh.write("Row ID,Order Date,Customer ID,Sales\n1,31/12/2024,A,5\n")
+    with pytest.raises(UnparseableDates):
+        read_order_export(spark, os.path.dirname(bad))
