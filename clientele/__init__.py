@@ -18,3 +18,21 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    """Ship this package's functions to Python workers by value.
+
+    Vectorised UDFs and mapInPandas steps run functions from this package on
+    the executors.  Pickling them by value means the executors need no
+    installed copy; a cluster that installs the package (wheel or
+    ``--py-files``) works the same way.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()
