@@ -124,9 +124,10 @@ def silhouette(assigned: DataFrame, anchors: DataFrame | None = None, block: int
     pb = max(1, -(-n_pts // block))
     ab = max(1, -(-n_anc // block))
     sizes = pts.groupBy("cluster").agg(F.count("*").alias("size"))
-    p_rep = pts.withColumn("pb", F.pmod(F.xxhash64("aid"), F.lit(pb))) \
+    # Block ids are ints on both sides: cogroup keys of different types would hash apart.
+    p_rep = pts.withColumn("pb", F.pmod(F.xxhash64("aid"), F.lit(pb)).cast("int")) \
                .withColumn("ab", F.explode(F.sequence(F.lit(0), F.lit(ab - 1))))
-    a_rep = anc.withColumn("ab", F.pmod(F.xxhash64("aid", F.lit(7)), F.lit(ab))) \
+    a_rep = anc.withColumn("ab", F.pmod(F.xxhash64("aid", F.lit(7)), F.lit(ab)).cast("int")) \
                .withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(pb - 1))))
     sums = (a_rep.groupBy("ab", "pb").cogroup(p_rep.groupBy("ab", "pb"))
             .applyInPandas(_block_sums, "aid string, cluster int, dsum double")
@@ -143,5 +144,7 @@ def silhouette(assigned: DataFrame, anchors: DataFrame | None = None, block: int
     s = (F.when(F.col("own_size") <= 1, F.lit(0.0))
          .when(F.col("b").isNull(), F.lit(0.0))
          .otherwise(F.try_divide(F.col("b") - a, F.greatest(a, F.col("b")))))
-    return scored.agg(F.avg(F.coalesce(s, F.lit(0.0))).alias("silhouette"), F.count("*").alias("anchors")) \
+    sv = F.coalesce(s, F.lit(0.0))
+    return scored.agg(F.avg(sv).alias("silhouette"), F.count("*").alias("anchors"),
+                      F.stddev_samp(sv).alias("s_std")) \
                  .withColumn("clusters", sizes.select(F.count("*")).scalar().cast("int"))

@@ -119,13 +119,28 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.silhouette(pts).select("silhouette", "clusters")
 
 
-def silhouette_estimate(spark: SparkSession, data_dir: str, max_anchors: int = 20_000) -> DataFrame:
-    """Mean silhouette from at most ``max_anchors`` hash-chosen anchors, each against every customer.
-
-    With 20,000 anchors the standard error of the mean is below 0.004 for any
-    clustering (s lies in [−1, 1] and its spread is far below 1 in practice);
-    with at most that many customers every customer is an anchor and the value is exact.
+def silhouette_estimate(spark: SparkSession, data_dir: str, max_anchors: int = 20_000,
+                        tolerance: float = 0.01, z_score: float = 2.576) -> DataFrame:
+    """Mean silhouette from hash-chosen anchors, each scored against every customer.
+
+    Anchors are a simple random sample, so the estimate's 99% half-width is
+    z·σ/√m·√(1 − m/n).  The first ``max_anchors`` anchors give σ; if the
+    half-width exceeds ``tolerance`` the sample grows to the size the bound
+    requires (never above n, and at most (z/tolerance)² ≈ 66,000 for any σ ≤ 1).
+    With at most ``max_anchors`` customers every customer is an anchor and the
+    value is exact.
     """
+    import math
     pts = _silhouette_points(spark, data_dir).persist()
-    anchors = pts.orderBy(F.xxhash64("aid"), "aid").limit(max_anchors)
-    return clustering.silhouette(pts, anchors).select("silhouette", F.col("anchors").cast("long"))
+    n = pts.count()
+    ordered = pts.orderBy(F.xxhash64("aid"), "aid")
+    m = min(n, max_anchors)
+    res = clustering.silhouette(pts, ordered.limit(m) if m < n else None).first()
+    sigma = res["s_std"] or 0.0
+    half = z_score * sigma / math.sqrt(m) * math.sqrt(max(0.0, 1 - m / n)) if m < n else 0.0
+    if half > tolerance:
+        need = (z_score * sigma / tolerance) ** 2
+        m = min(n, int(math.ceil(need / (1 + need / n))) + 1)
+        res = clustering.silhouette(pts, ordered.limit(m) if m < n else None).first()
+    return spark.createDataFrame([(float(res["silhouette"]), int(res["anchors"]))],
+                                 "silhouette double, anchors bigint")

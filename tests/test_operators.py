@@ -175,8 +175,18 @@ def test_silhouette_blocks_match_brute_force(spark):
     rows = [(f"c{i}", int(labels[i]), *map(float, pts[i])) for i in range(len(pts))]
     df = spark.createDataFrame(rows, "aid string, cluster int, z_recency double, z_log_frequency double, "
                                      "z_log_monetary double")
-    got = clustering.silhouette(df, block=64).first()["silhouette"]
-    assert got == pytest.approx(_brute_silhouette(pts, labels), abs=1e-10)
+    # Many shuffle partitions, not merged, so blocks of one key cannot meet by accident.
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                           "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        row = clustering.silhouette(df, block=64).first()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert row["anchors"] == len(pts)
+    assert row["silhouette"] == pytest.approx(_brute_silhouette(pts, labels), abs=1e-10)
 
 
 def test_exact_quantiles(spark):
