@@ -21,6 +21,8 @@ LOWER = BYTES.copy()
 LOWER[65:91] = BYTES[97:123]
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
+#: Everything in ASCII but letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -81,13 +83,13 @@ class Texts:
 
 
 class Words:
-    """Words of some texts: maximal runs of bytes other than space and 9-13.
+    """Words of some texts: maximal runs of bytes other than gaps, by default space and 9-13.
 
     ``of_text[i]`` is the index of text i's first word, with one more entry at the end.
     """
 
-    def __init__(self, texts: Texts, powers: Powers, numbers: np.ndarray = BYTES):
-        solid = ~SPACE[texts.data]
+    def __init__(self, texts: Texts, powers: Powers, numbers: np.ndarray = BYTES, gaps: np.ndarray = SPACE):
+        solid = ~gaps[texts.data]
         begins, ends = solid.copy(), solid.copy()
         begins[1:] &= ~solid[:-1]
         ends[:-1] &= ~solid[1:]

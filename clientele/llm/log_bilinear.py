@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientele.llm import hashing
+from clientele.llm import hashing, sums
 from clientele.llm.scratch import Scratch
 
 VOCABULARY = 1024
@@ -134,7 +134,7 @@ def _learn(parameters: list[np.ndarray], seen: list[np.ndarray], share: np.ndarr
 
 
 def _train(table: TokenTable, share: np.ndarray):
-    """Train on all texts of a task; the parameters come back in slices, weighted by the task's tokens."""
+    """Train on all texts of a task; the parameters come back weighted by the task's tokens, and their number last."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, random = hashing.Powers(), np.random.default_rng(5)
         parameters = _start(share)
@@ -150,25 +150,10 @@ def _train(table: TokenTable, share: np.ndarray):
                     _learn(parameters, seen, share, rows[:, i * MINIBATCH : (i + 1) * MINIBATCH], words)
                 total += len(tokens)
         if total:
-            flat = np.concatenate([p.ravel() for p in parameters]).astype(np.float64) * total
-            slices = np.array_split(flat, 16)
-            yield pa.record_batch([pa.array(range(16), pa.int32()), pa.array([total] * 16, pa.int64()),
-                                   pa.array([s.tobytes() for s in slices], pa.binary())], ["slice", "tokens", "sums"])
+            yield sums.part(np.r_[np.concatenate([p.ravel() for p in parameters]) * float(total), total])
     return run
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, list] = {}
-    for batch in batches:
-        for part, tokens, data in zip(*(c.to_pylist() for c in batch.columns)):
-            known = sums.setdefault(part, [0, 0.0])
-            known[0] += tokens
-            known[1] = known[1] + np.frombuffer(data)
-    yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([t for t, _ in sums.values()], pa.int64()),
-                           pa.array([s.tobytes() for _, s in sums.values()], pa.binary())],
-                          ["slice", "tokens", "sums"])
-
-
 def _norms(first: np.ndarray, second: np.ndarray):
     """For some last words: the log of the sum over the vocabulary, for every word before them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,13 +184,11 @@ def fit(texts: DataFrame, scratch: Scratch) -> LanguageModel:
     rare_mass = share[RARE] + SMOOTHING * (distinct - (place > 0).sum() + 1)
     share = (share + SMOOTHING) / (share + SMOOTHING).sum()
 
-    parts = texts.mapInArrow(_train(table, share), "slice int, tokens long, sums binary")
-    sums = parts.repartition(16, "slice").mapInArrow(_add_up, parts.schema).orderBy("slice").collect()
+    flat = sums.total(texts.mapInArrow(_train(table, share), sums.PARTS))
     parameters = _start(share)
-    if sums:
-        flat = np.concatenate([np.frombuffer(r["sums"]) / r["tokens"] for r in sums])
+    if len(flat):
         cuts = np.cumsum([a * b for a, b in _SHAPES])[:-1]
-        parameters = [p.reshape(s) for p, s in zip(np.split(flat, cuts), _SHAPES)]
+        parameters = [p.reshape(s) for p, s in zip(np.split(flat[:-1] / flat[-1], cuts), _SHAPES)]
     context, turn_last, turn_second, word, bias = parameters
     first = (context @ turn_last @ word.T).astype(np.float32)
     second = (context @ turn_second @ word.T + bias.T).astype(np.float32)
@@ -229,9 +212,9 @@ def _score(model_table: TokenTable, first: np.ndarray, second: np.ndarray, norm:
                 logs = np.where(count >= 0, np.log10(np.maximum(count, 0) + SMOOTHING), 0)
                 network = (first[last, place] + second[before, place] - norm[last, before]) / np.log(10)
                 absent = count < 0
-                sums = [np.add.reduceat(x, starts[:-1]) for x in (absent.astype(np.int64), (place == RARE).astype(
+                totals = [np.add.reduceat(x, starts[:-1]) for x in (absent.astype(np.int64), (place == RARE).astype(
                     np.int64), logs, np.where(place == RARE, logs, 0), network.astype(np.float64))]
-                parts.append((np.diff(starts), *sums))
+                parts.append((np.diff(starts), *totals))
                 missing.append(tokens[absent])
             size, absent, rare, logs, rare_logs, network = map(np.concatenate, zip(*parts))
             lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(absent)].astype(np.int32)),
