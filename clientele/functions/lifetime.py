@@ -54,6 +54,10 @@ def hyp2f1_series(a_: np.ndarray, b_: np.ndarray, c_: np.ndarray, z: np.ndarray)
             raise ArithmeticError("hypergeometric series did not converge")
 
 
+#: How near to 1 the parameter a makes the closed form lose digits.
+NEAR_ONE = 1e-3
+
+
 def prob_alive_np(x, t_x, T, r, alpha, a, b) -> np.ndarray:
     x = np.asarray(x, dtype=float)
     with np.errstate(divide="ignore", over="ignore", invalid="ignore"):
@@ -75,6 +79,11 @@ def expected_purchases_np(t: float, x, t_x, T, r, alpha, a, b) -> np.ndarray:
     t_x = np.asarray(t_x, dtype=float)
     if t <= 0:
         return np.zeros_like(x)
+    if abs(a - 1.0) < 0.5 * NEAR_ONE:
+        # 0/0 at a = 1: interpolate between four values around it
+        nodes = 1.0 + NEAR_ONE * np.array([-2.0, -1.0, 1.0, 2.0])
+        weights = [np.prod([(a - u) / (v - u) for u in nodes if u != v]) for v in nodes]
+        return sum(w * expected_purchases_np(t, x, t_x, T, r, alpha, v, b) for w, v in zip(weights, nodes))
     z = t / (alpha + T + t)
     c = a + b + (x - 1.0)
     hyp = hyp2f1_series(np.full_like(x, a + b - 1.0 - r), np.full_like(x, a - 1.0), c, z)

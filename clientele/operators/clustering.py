@@ -6,6 +6,8 @@ per-row expression with the centroids as literals: no join, no shuffle.
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -148,3 +150,22 @@ def silhouette(assigned: DataFrame, anchors: DataFrame | None = None, block: int
     return scored.agg(F.avg(sv).alias("silhouette"), F.count("*").alias("anchors"),
                       F.stddev_samp(sv).alias("s_std")) \
                  .withColumn("clusters", sizes.select(F.count("*")).scalar().cast("int"))
+
+
+def estimated_silhouette(assigned: DataFrame, tolerance: float = 0.01, z_score: float = 2.576,
+                         pilot: int = 2000) -> tuple[float, int]:
+    """(mean silhouette, anchors) from a random sample of anchors, each scored against every point.
+
+    ``pilot`` anchors show how far silhouettes spread; the sample then grows to the size at which
+    z·σ/√m·√(1 − m/n) is the tolerance.  The rule is the same at every size; with ``pilot`` points or
+    fewer every point is an anchor and the value is exact.
+    """
+    n = assigned.count()
+    ordered = assigned.orderBy(F.xxhash64("aid"), "aid")
+    m = min(n, pilot)
+    res = silhouette(assigned, ordered.limit(m) if m < n else None).first()
+    need = (z_score * 1.1 * (res["s_std"] or 0.0) / tolerance) ** 2
+    wanted = min(n, math.ceil(need / (1 + need / max(n, 1))))
+    if wanted > m:
+        res = silhouette(assigned, ordered.limit(wanted) if wanted < n else None).first()
+    return float(res["silhouette"]), int(res["anchors"])

@@ -17,6 +17,7 @@ the means of their members.
 from __future__ import annotations
 
 import zlib
+from itertools import count
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,8 +120,11 @@ def _lloyd_pass(data: DataFrame, centers: np.ndarray):
     return sums, counts, inertia
 
 
-def fit_kmeans(z: DataFrame, k: int, n_init: int = 10, seed: int = 42, max_iter: int = 300,
-               tol: float = 1e-12, max_partitions: int = 200) -> KMeansFit:
+#: Each pass returns starts × k sums for so many points.
+POINTS_PER_TASK = 50_000
+
+
+def fit_kmeans(z: DataFrame, k: int, n_init: int = 10, seed: int = 42, tol: float = 1e-12) -> KMeansFit:
     """Best of ``n_init`` k-means++ starts by inertia; clusters renumbered by descending log-monetary centroid.
 
     ``z`` holds the z_* feature columns; it is cached here for the passes.
@@ -128,17 +132,14 @@ def fit_kmeans(z: DataFrame, k: int, n_init: int = 10, seed: int = 42, max_iter:
     n = z.count()
     if n < k:
         raise ValueError(f"{n} points cannot form {k} clusters")
-    # About a million points per partition, at most ``max_partitions``: each pass returns
-    # starts × k rows per partition to the driver, so the partition count bounds that traffic.
-    parts = int(min(max_partitions, max(1, -(-n // 1_000_000))))
+    parts = max(1, -(-n // POINTS_PER_TASK))
     data = z.select(*Z).repartition(parts).persist()
     base = zlib.crc32(f"{seed}:{k}".encode())
     centers = np.zeros((n_init, k, len(Z)))
     centers[:, 0] = _pick(data, None, n_init, base, 0)
     for j in range(1, k):
         centers[:, j] = _pick(data, centers[:, :j], n_init, base, j)
-    it = 0
-    for it in range(1, max_iter + 1):
+    for it in count(1):  # Lloyd's steps never repeat a partition of the points, so they end
         sums, counts, _ = _lloyd_pass(data, centers)
         # An empty cluster keeps its centre.
         new = np.where(counts[..., None] > 0, sums / np.maximum(counts, 1)[..., None], centers)

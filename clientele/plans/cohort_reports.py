@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clientele.operators import cohorts
 from clientele.plans.common import clean
-from clientele.session import new_output_dir
+from clientele.session import new_output_dir, stored
 from clientele.sources.sinks import write_csv
 
 
@@ -33,7 +33,7 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form retention percentages (4-digit rounding); the wide matrix goes to a CSV folder."""
-    ret = cohorts.retention(_counts(spark, data_dir), digits=4).select(
-        "cohort_month", "month_index", "retention_pct").persist()
+    ret = stored(cohorts.retention(_counts(spark, data_dir), digits=4).select(
+        "cohort_month", "month_index", "retention_pct"), "retention")
     write_csv(cohorts.retention_matrix(ret), new_output_dir(spark, "cohort_retention"), single_file=True)
     return ret

@@ -49,3 +49,9 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_calendar(clean(spark, data_dir, "order_date")).select(
         "row_id", F.col("year").cast("int"), F.col("month_num").cast("int"), "month_name", "month_short",
         "month_start", "weekday_name")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of one customer or dimension value that differ in case or outer spaces only, with their sales."""
+    return profiling.spelling_variants(clean(spark, data_dir, "customer_id", "segment", "region", "category", "sales"),
+                                       ["customer_id", "segment", "region", "category"])

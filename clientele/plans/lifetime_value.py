@@ -10,6 +10,7 @@ from clientele.operators import lifetime, profiling
 from clientele.operators.quantiles import exact_summary
 from clientele.plans.common import clean, latest_order_date, latest_run
 from clientele.plans.segmentation import labelled_customers
+from clientele.session import stored
 from clientele.sources.model_store import SavedRun
 
 
@@ -24,7 +25,7 @@ def purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of the repeat buyers' purchase summary (x, t_x, T, m), the inputs of the fits."""
-    rep = lifetime.repeat_purchasers(_summary(spark, data_dir)).persist()
+    rep = stored(lifetime.repeat_purchasers(_summary(spark, data_dir)), "repeat-buyers")
     return profiling.describe(rep, ["x", "t_x", "T", "m"])
 
 
@@ -81,7 +82,7 @@ def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer x in 0 … max x and t_x in 0 … max T over repeat customers, with T = max T."""
     rep = _repeat(spark, data_dir)
     bounds = rep.agg(F.max("x").alias("X"), F.max("T").alias("Tm"))
-    return (bounds.select(F.explode(F.sequence(F.lit(0), F.col("X"))).alias("x"), "Tm")
+    return (bounds.select(F.explode(F.sequence(F.lit(0), F.col("X"))).alias("x"), "Tm").repartition("x")
             .select("x", F.explode(F.sequence(F.lit(0), F.col("Tm"))).alias("t_x"), "Tm")
             .select(F.col("x").cast("long"), F.col("t_x").cast("long"), F.col("Tm").cast("double").alias("T")))
 
@@ -121,9 +122,8 @@ def ltv_quantiles_approx(spark: SparkSession, data_dir: str,
     """Greenwald-Khanna quantiles (rank error ≤ n/accuracy) in one pass; the count stays exact."""
     vals = _ltv_values(spark, data_dir).filter(F.col("ltv_12m").isNotNull())
     agg = vals.agg(F.percentile_approx("ltv_12m", list(qs), accuracy).alias("v"), F.count("*").alias("n"))
-    return agg.select(F.posexplode("v").alias("i", "value"), "n").select(
-        F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"),
-        "value", F.col("n").alias("customers"))
+    return agg.select(F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias("i", "q"), "v", "n").select(
+        "q", F.get("v", F.col("i")).alias("value"), F.col("n").alias("customers"))
 
 
 def ltv_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from clientele.operators import clustering, fitting, kmeans, lifetime, rfm, sales
 from clientele.operators.quantiles import exact_summary
 from clientele.plans import cohort_reports, sales_reports
-from clientele.plans.common import latest_run, lines_with_repeats, model_store
+from clientele.plans.common import latest_run, lines_with_repeats, model_store, order_lines
 from clientele.plans.lifetime_value import _customer_scores, _summary
 from clientele.plans.segmentation import _rfm
-from clientele.session import new_output_dir, output_root
-from clientele.sources.model_store import (MODEL_STORE_SCHEMA, SavedRun, latest_run_rows, load_latest_run,
-                                           next_run_id, run_to_rows, save_run)
+from clientele.session import find_paths, new_output_dir, output_root, stored
+from clientele.sources.model_store import (MODEL_STORE_SCHEMA, SavedRun, latest_run_rows, load_latest_run, load_run,
+                                           next_run_id, read_model_store, run_to_rows, save_run)
 from clientele.sources.sinks import write_csv, write_json
 
 BGNBD_PENALIZERS = (0.01, 0.1, 0.5, 1.0, 2.0)
@@ -29,10 +29,8 @@ def store_dir(spark: SparkSession) -> str:
 
 def _new_run_id(spark: SparkSession, data_dir: str) -> int:
     stores = [model_store(spark, data_dir)]
-    try:
+    if find_paths(spark, store_dir(spark)):
         stores.append(spark.read.schema(MODEL_STORE_SCHEMA).parquet(store_dir(spark)))
-    except Exception:
-        pass
     return next_run_id(stores)
 
 
@@ -79,7 +77,7 @@ def ltv_model_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per attempt: model, penalizer, converged, objective, chosen, parameters.
     """
-    summary = _summary(spark, data_dir).persist()
+    summary = stored(_summary(spark, data_dir), "purchase-summary")
     bg_data = fitting.bgnbd_input(summary)
     gg_data = fitting.gamma_gamma_input(summary)
     rows = []
@@ -98,7 +96,7 @@ def ltv_model_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard errors and 95% bounds of the saved run's BG/NBD and Gamma-Gamma parameters on current data."""
     run = latest_run(spark, data_dir)
-    summary = _summary(spark, data_dir).persist()
+    summary = stored(_summary(spark, data_dir), "purchase-summary")
     rows = []
     if run.bgnbd:
         data, s = fitting.bgnbd_input(summary)
@@ -117,9 +115,9 @@ def fit_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str) -> tuple[rfm.Scaler, DataFrame]:
-    feats = rfm.log_features(_rfm(spark, data_dir)).persist()
+    feats = stored(rfm.log_features(_rfm(spark, data_dir)), "rfm-features")
     scaler = rfm.fit_scaler(feats)
-    return scaler, scaler.apply(feats).persist()
+    return scaler, scaler.apply(feats)
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 3, n_init: int = 10) -> DataFrame:
@@ -144,21 +142,16 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, ks=range(2, 9), n_init: int
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
-def _select_k(z: DataFrame, n_customers: int, n_init: int, max_anchors: int = 20_000):
+def _select_k(z: DataFrame, n_customers: int, n_init: int):
     ks = kmeans.k_candidates(n_customers)
     if not ks:
         raise ValueError(f"{n_customers} customers are too few to choose a cluster count (need at least 20)")
     pts = z.select(F.col("customer_id").alias("aid"), *clustering.Z)
-    anchors = None
-    if n_customers > max_anchors:
-        anchors = pts.orderBy(F.xxhash64("aid"), "aid").limit(max_anchors)
     results = []
     for k in ks:
         fit = kmeans.fit_kmeans(z, k, n_init=n_init)
-        assigned = clustering.assign_clusters(pts, fit.centroids).select("aid", "cluster", *clustering.Z).persist()
-        anc = None if anchors is None else clustering.assign_clusters(anchors, fit.centroids)
-        score = clustering.silhouette(assigned, anc).first()["silhouette"]
-        results.append((k, float(score), fit))
+        assigned = clustering.assign_clusters(pts, fit.centroids).select("aid", "cluster", *clustering.Z)
+        results.append((k, clustering.estimated_silhouette(assigned)[0], fit))
     best = max(results, key=lambda r: (r[1], -r[0]))
     return results, best
 
@@ -187,7 +180,7 @@ def _ltv_summary(spark: SparkSession, data_dir: str, run: SavedRun) -> tuple[int
     summary = lifetime.repeat_purchasers(_summary(spark, data_dir))
     if not run.bgnbd or not run.gamma_gamma:
         return summary.count(), {"mean": None, "median": None, "p90": None}
-    scored = lifetime.with_ltv(summary, run.bgnbd, run.gamma_gamma).select("ltv_12m").persist()
+    scored = stored(lifetime.with_ltv(summary, run.bgnbd, run.gamma_gamma).select("ltv_12m"), "ltv")
     customers = scored.count()
     vals = scored.filter(F.col("ltv_12m").isNotNull())
     n, mean, q = exact_summary(vals, "ltv_12m", (0.5, 0.9))
@@ -287,7 +280,7 @@ def evaluate_models(spark: SparkSession, data_dir: str, run: SavedRun | None = N
     The crossJoins only combine one-row aggregates.
     """
     run = run or latest_run(spark, data_dir)
-    report = _report(spark, lines_with_repeats(spark, data_dir), run).persist()
+    report = stored(_report(spark, lines_with_repeats(spark, data_dir), run), "model-report")
     write_json(nested_report(report, run), new_output_dir(spark, "model_report"))
     return report
 
@@ -305,7 +298,7 @@ def export_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every clean customer with the latest run and writes the customer master CSV."""
     run = latest_run(spark, data_dir)
     run.require_segmentation()
-    master = customer_master(spark, data_dir, run).persist()
+    master = stored(customer_master(spark, data_dir, run), "customer-master")
     write_csv(master, new_output_dir(spark, "customer_master"))
     return master
 
@@ -320,7 +313,7 @@ def train(spark: SparkSession, data_dir: str, n_init: int = 10) -> SavedRun:
     scaler, z = _features(spark, data_dir)
     n = z.count()
     _, (best_k, _, km) = _select_k(z, n, n_init)
-    summary = _summary(spark, data_dir).persist()
+    summary = stored(_summary(spark, data_dir), "purchase-summary")
     bg_data = fitting.bgnbd_input(summary)
     bg = fitting.fit_with_fallback(lambda p: fitting.fit_bgnbd(summary, p, bg_data), BGNBD_PENALIZERS)
     gg = None
@@ -350,11 +343,31 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_frame(spark, train(spark, data_dir))
 
 
+def snapshot(spark: SparkSession, data_dir: str) -> str:
+    """A folder with copies of the order lines and the given model runs as they are now.
+
+    Jobs of one refresh read it, so a delivery that arrives meanwhile can't mix two states.
+    """
+    out = new_output_dir(spark, "snapshot")
+    order_lines(spark, data_dir).write.parquet(f"{out}/order_lines.parquet")
+    model_store(spark, data_dir).write.parquet(f"{out}/model_store.parquet")
+    return out
+
+
+def score_with_new_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains and saves a new run, reads it back and scores every clean customer with it."""
+    data_dir = snapshot(spark, data_dir)
+    run_id = train(spark, data_dir).run_id
+    run = load_run(read_model_store(spark, store_dir(spark)), run_id)
+    return customer_master(spark, data_dir, run).select(F.lit(run_id).cast("long").alias("run_id"), "*")
+
+
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains, evaluates and exports from one snapshot: a new run, the report and four output folders.
 
     Returns the report row of the new run.
     """
+    data_dir = snapshot(spark, data_dir)
     run = train(spark, data_dir)
     report = evaluate_models(spark, data_dir, run)
     master = customer_master(spark, data_dir, run)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.operators import clustering, profiling, rfm
+from clientele.operators import clustering, profiling, purchases, rfm
 from clientele.plans.common import clean, latest_order_date, latest_run
-from clientele.sources.model_store import SavedRun
+from clientele.session import stored
+from clientele.sources.model_store import MissingModelError, SavedRun
 
 
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def rfm_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _rfm(spark, data_dir).persist()
+    t = stored(_rfm(spark, data_dir), "rfm")
     return profiling.describe(t, ["recency", "frequency", "monetary"])
 
 
@@ -46,7 +47,8 @@ def scored_customers(spark: SparkSession, data_dir: str, run: SavedRun | None =
 
 def rfm_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     run = latest_run(spark, data_dir)
-    run.require_segmentation()
+    if run.scaler is None:
+        raise MissingModelError(f"run {run.run_id} has no scaler rows")
     z = run.scaler.apply(rfm.log_features(_rfm(spark, data_dir)))
     return z.select("customer_id", "z_recency", "z_log_frequency", "z_log_monetary")
 
@@ -108,6 +110,15 @@ def segment_region_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count("*").alias("customers"), F.sum("monetary").alias("monetary")))
 
 
+def repeat_purchase_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between consecutive purchase days per segment, to size the time scale of the purchase model."""
+    segments = labelled_customers(spark, data_dir).select("customer_id", "rfm_segment")
+    gaps = stored(purchases.purchase_gaps(clean(spark, data_dir, "customer_id", "order_date")).join(
+        segments, "customer_id"), "purchase-gaps")
+    customers = gaps.groupBy("rfm_segment").agg(F.count_distinct("customer_id").alias("customers"))
+    return customers.join(purchases.gap_distribution(gaps, "rfm_segment"), "rfm_segment")
+
+
 def _silhouette_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_customers(spark, data_dir).select(F.col("customer_id").alias("aid"), "cluster",
                                                     *clustering.Z)
@@ -115,32 +126,12 @@ def _silhouette_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact mean silhouette under the saved clustering: every customer is an anchor."""
-    pts = _silhouette_points(spark, data_dir).persist()
+    pts = stored(_silhouette_points(spark, data_dir), "silhouette-points")
     return clustering.silhouette(pts).select("silhouette", "clusters")
 
 
-def silhouette_estimate(spark: SparkSession, data_dir: str, max_anchors: int = 20_000,
-                        tolerance: float = 0.01, z_score: float = 2.576) -> DataFrame:
-    """Mean silhouette from hash-chosen anchors, each scored against every customer.
-
-    Anchors are a simple random sample, so the estimate's 99% half-width is
-    z·σ/√m·√(1 − m/n).  The first ``max_anchors`` anchors give σ; if the
-    half-width exceeds ``tolerance`` the sample grows to the size the bound
-    requires (never above n, and at most (z/tolerance)² ≈ 66,000 for any σ ≤ 1).
-    With at most ``max_anchors`` customers every customer is an anchor and the
-    value is exact.
-    """
-    import math
-    pts = _silhouette_points(spark, data_dir).persist()
-    n = pts.count()
-    ordered = pts.orderBy(F.xxhash64("aid"), "aid")
-    m = min(n, max_anchors)
-    res = clustering.silhouette(pts, ordered.limit(m) if m < n else None).first()
-    sigma = res["s_std"] or 0.0
-    half = z_score * sigma / math.sqrt(m) * math.sqrt(max(0.0, 1 - m / n)) if m < n else 0.0
-    if half > tolerance:
-        need = (z_score * sigma / tolerance) ** 2
-        m = min(n, int(math.ceil(need / (1 + need / n))) + 1)
-        res = clustering.silhouette(pts, ordered.limit(m) if m < n else None).first()
-    return spark.createDataFrame([(float(res["silhouette"]), int(res["anchors"]))],
-                                 "silhouette double, anchors bigint")
+def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette within 0.01 (99% of the time) from hash-chosen anchors, each scored against every customer."""
+    pts = stored(_silhouette_points(spark, data_dir), "silhouette-points")
+    value, anchors = clustering.estimated_silhouette(pts)
+    return spark.createDataFrame([(value, anchors)], "silhouette double, anchors bigint")

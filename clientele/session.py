@@ -12,7 +12,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "clientele.output.dir"
 
@@ -64,11 +64,29 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="clientele-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return root
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written once to a new folder on shared storage and read back.
+
+    For results that are read several times.  Unlike a cached plan, the copy can't be mistaken for the current state of
+    an input that has changed since, and it outlives the executors.
+    """
+    spark = rows.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in any file system that Spark reads; none if nothing does."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs write tables, models and reports.
 

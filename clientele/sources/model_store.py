@@ -26,10 +26,6 @@ MODEL_STORE_SCHEMA = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
-# A run holds a handful of parameters per model plus three per cluster; a run
-# larger than this is not a model run and is refused rather than collected.
-MAX_RUN_ROWS = 10_000
-
 
 class MissingModelError(RuntimeError):
     """The saved run lacks a model the job cannot do without."""
@@ -103,11 +99,13 @@ def run_from_rows(rows) -> SavedRun:
 
 
 def load_latest_run(store: DataFrame) -> SavedRun:
-    """Collects the newest run (bounded by ``MAX_RUN_ROWS``) into a ``SavedRun``."""
-    rows = latest_run_rows(store).limit(MAX_RUN_ROWS + 1).collect()
-    if len(rows) > MAX_RUN_ROWS:
-        raise MissingModelError("the latest run is too large to be a model run")
-    return run_from_rows(rows)
+    """The newest run: a handful of parameters for each model and three for each cluster."""
+    return run_from_rows(latest_run_rows(store).collect())
+
+
+def load_run(store: DataFrame, run_id: int) -> SavedRun:
+    """One given run."""
+    return load_latest_run(store.filter(F.col("run_id") == run_id))
 
 
 def run_to_rows(run: SavedRun) -> list[tuple]:

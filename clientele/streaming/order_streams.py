@@ -1,133 +1,92 @@
 """Incremental order-line jobs fed by a stream of export files.
 
-Each sink writes the output of micro-batch N to its own folder ``.../batch=N``
-with overwrite, so a micro-batch replayed after a restart replaces its earlier
-attempt instead of adding to it; together with the stream checkpoint this
-gives exactly-once results.  The folders are the job's state; the current
-result is an aggregation over them.
+Each sink keeps what it needs of micro-batch N in its own folder ``.../batch=N`` with overwrite, so a micro-batch
+replayed after a restart replaces its earlier attempt.  Copies of a line and lines of one export may arrive in any
+micro-batch: results are computed over the distinct lines of all folders, so they don't depend on how files were
+grouped.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientele.functions.dates import month_start
 from clientele.operators.cleaning import clean_lines
 from clientele.operators.cohorts import cohort_counts_from_pairs
+from clientele.session import find_paths
 from clientele.sources.order_lines import COPY_KEY
 
 
-def _committed(spark: SparkSession, path: str) -> DataFrame | None:
-    """Rows of every committed micro-batch folder under ``path`` (None before the first)."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if not os.path.isdir(local) or not any(n.startswith("batch=") for n in os.listdir(local)):
-        return None
-    return spark.read.parquet(path)
+class _DistinctRows:
+    """Rows of all micro-batches so far, each once."""
+
+    schema = ""
+
+    def __init__(self, state_dir: str):
+        self.state_dir = state_dir.rstrip("/")
 
+    def needed(self, lines: DataFrame) -> DataFrame:
+        """What the result needs of some clean lines."""
+        return lines.select(*(c.split()[0] for c in self.schema.split(", ")))
 
-class DailyRevenue:
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self.needed(clean_lines(batch, copy_key=COPY_KEY)).distinct()
+        rows.write.mode("overwrite").parquet(f"{self.state_dir}/batch={batch_id}")
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        folders = find_paths(spark, f"{self.state_dir}/batch=*")
+        return (spark.read.schema(self.schema).parquet(*folders).distinct() if folders
+                else spark.createDataFrame([], self.schema))
+
+
+class DailyRevenue(_DistinctRows):
     """Daily revenue of on-time lines; late lines are counted, not added.
 
-    Lines arrive grouped by export (batch_ts).  The watermark of an export is
-    the latest order_date of all earlier exports minus ``delay``; a line whose
-    order_date precedes it is late.  Several exports may share a micro-batch:
-    their watermarks come from the committed state plus the earlier exports of
-    the same micro-batch.
+    The watermark of an export (batch_ts) is the latest order_date of all earlier exports minus ``delay_days``; a line
+    whose order_date precedes it is late.
     """
 
+    schema = "row_id long, order_date timestamp_ntz, sales double, batch_ts timestamp_ntz"
+
     def __init__(self, state_dir: str, delay_days: int = 7):
-        self.state_dir = state_dir.rstrip("/")
+        super().__init__(state_dir)
         self.delay_days = delay_days
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tx = clean_lines(batch, copy_key=COPY_KEY).select("row_id", "order_date", "sales", "batch_ts")
-        tx = tx.persist()
-        maxima = _committed(spark, f"{self.state_dir}/maxima")
-        prior = None
-        if maxima is not None:
-            prior = maxima.filter(F.col("batch") < batch_id).agg(F.max("max_date")).first()[0]
-        # One row per export in this micro-batch; the window runs over that handful of rows.
-        groups = tx.groupBy("batch_ts").agg(F.max("order_date").alias("gmax"))
-        earlier = F.max("gmax").over(Window.orderBy("batch_ts").rowsBetween(Window.unboundedPreceding, -1))
-        prior_col = F.lit(prior).cast("timestamp_ntz")
-        marks = groups.select("batch_ts", (F.greatest(earlier, prior_col)
-                                           - F.expr(f"INTERVAL {self.delay_days} DAYS")).alias("watermark"))
-        flagged = tx.join(F.broadcast(marks), "batch_ts").withColumn(
-            "late", F.coalesce(F.col("order_date") < F.col("watermark"), F.lit(False)))
-        days = flagged.groupBy(F.to_date("order_date").alias("order_day")).agg(
-            F.sum(F.when(~F.col("late"), F.col("sales"))).alias("revenue"),
-            F.count_if(~F.col("late")).alias("lines"),
-            F.count_if(F.col("late")).alias("late_lines"))
-        days.write.mode("overwrite").parquet(f"{self.state_dir}/days/batch={batch_id}")
-        tx.agg(F.max("order_date").alias("max_date")).write.mode("overwrite").parquet(
-            f"{self.state_dir}/maxima/batch={batch_id}")
-        tx.unpersist()
-
     def result(self, spark: SparkSession) -> DataFrame:
-        days = _committed(spark, f"{self.state_dir}/days")
-        if days is None:
-            return spark.createDataFrame([], "order_day date, revenue double, lines bigint, late_lines bigint")
-        return (days.groupBy("order_day")
-                .agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
-                     F.sum("lines").cast("long").alias("lines"), F.sum("late_lines").cast("long").alias("late_lines"))
+        lines = self.rows(spark)
+        # one row for each export, so the window and the broadcast stay small
+        exports = lines.groupBy("batch_ts").agg(F.max("order_date").alias("latest"))
+        earlier = F.max("latest").over(Window.orderBy("batch_ts").rowsBetween(Window.unboundedPreceding, -1))
+        marks = exports.select("batch_ts", (earlier - F.expr(f"INTERVAL {self.delay_days} DAYS")).alias("watermark"))
+        late = F.coalesce(F.col("order_date") < F.col("watermark"), F.lit(False))
+        return (lines.join(F.broadcast(marks), "batch_ts").withColumn("late", late)
+                .groupBy(F.to_date("order_date").alias("order_day"))
+                .agg(F.coalesce(F.sum(F.when(~F.col("late"), F.col("sales"))), F.lit(0.0)).alias("revenue"),
+                     F.count_if(~F.col("late")).alias("lines"), F.count_if(F.col("late")).alias("late_lines"))
                 .orderBy("order_day"))
 
 
-class CustomerState:
-    """Per-customer purchase state: last order date, distinct orders, sales and distinct lines.
+class CustomerState(_DistinctRows):
+    """Per-customer purchase state: last order date, distinct orders, sales and distinct lines."""
 
-    Each micro-batch adds one partial row per customer plus its distinct
-    (customer, order) pairs, so an order whose lines arrive in several exports
-    is still counted once.
-    """
+    schema = "row_id long, customer_id string, order_id string, order_date timestamp_ntz, sales double"
 
-    def __init__(self, state_dir: str):
-        self.state_dir = state_dir.rstrip("/")
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self.rows(spark).groupBy("customer_id").agg(
+            F.max("order_date").alias("last_order_date"), F.count_distinct("order_id").alias("frequency"),
+            F.sum("sales").alias("monetary"), F.count("*").alias("lines"))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tx = clean_lines(batch, copy_key=COPY_KEY).select("row_id", "customer_id", "order_id", "order_date", "sales")
-        tx = tx.persist()
-        (tx.groupBy("customer_id").agg(F.max("order_date").alias("last_order_date"), F.sum("sales").alias("monetary"),
-                                       F.count("*").alias("lines"))
-         .write.mode("overwrite").parquet(f"{self.state_dir}/customers/batch={batch_id}"))
-        (tx.filter(F.col("order_id").isNotNull()).select("customer_id", "order_id").distinct()
-         .write.mode("overwrite").parquet(f"{self.state_dir}/orders/batch={batch_id}"))
-        tx.unpersist()
 
-    def result(self, spark: SparkSession) -> DataFrame:
-        cust = _committed(spark, f"{self.state_dir}/customers")
-        if cust is None:
-            return spark.createDataFrame([], "customer_id string, last_order_date timestamp_ntz, frequency bigint, "
-                                             "monetary double, lines bigint")
-        per = cust.groupBy("customer_id").agg(F.max("last_order_date").alias("last_order_date"),
-                                              F.sum("monetary").alias("monetary"), F.sum("lines").alias("lines"))
-        orders = _committed(spark, f"{self.state_dir}/orders")
-        freq = (orders.select("customer_id", "order_id").distinct().groupBy("customer_id")
-                .agg(F.count("*").alias("frequency")) if orders is not None else None)
-        out = per.join(freq, "customer_id", "left") if freq is not None else per.withColumn("frequency", F.lit(0))
-        return out.select("customer_id", "last_order_date", F.coalesce("frequency", F.lit(0)).cast("long").alias("frequency"),
-                          "monetary", F.col("lines").cast("long"))
-
-
-class CohortActivity:
+class CohortActivity(_DistinctRows):
     """Distinct active (customer, month) pairs; cohorts are derived from all pairs, so a late
     line that predates a customer's first month moves them to the earlier cohort."""
 
-    def __init__(self, state_dir: str):
-        self.state_dir = state_dir.rstrip("/")
+    schema = "customer_id string, order_month date"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tx = clean_lines(batch, copy_key=COPY_KEY)
-        (tx.select("customer_id", month_start(F.col("order_date")).alias("order_month")).distinct()
-         .write.mode("overwrite").parquet(f"{self.state_dir}/pairs/batch={batch_id}"))
+    def needed(self, lines: DataFrame) -> DataFrame:
+        return lines.select("customer_id", month_start(F.col("order_date")).alias("order_month"))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        pairs = _committed(spark, f"{self.state_dir}/pairs")
-        if pairs is None:
-            return spark.createDataFrame([], "cohort_month date, month_index int, customers bigint")
-        return cohort_counts_from_pairs(pairs.select("customer_id", "order_month").distinct()).select(
+        return cohort_counts_from_pairs(self.rows(spark)).select(
             "cohort_month", "month_index", F.col("customers").cast("long"))
