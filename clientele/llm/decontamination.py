@@ -30,12 +30,12 @@ RANK = 64
 ITEMS = 2000
 COSINE = 0.25
 #: A passage needs so much of the weight of the item's words, as far as the item fits into it.
-SHARED = 0.4
+SHARED = 0.5
 COPIED = 0.8
 REWORDED = 0.6
 ANSWER = 5
-#: A word in more than this share of passages says nothing about their subject.
-COMMON = 0.1
+#: A word that is met more often than this in a passage says nothing about their subject.
+COMMON = 0.03
 _HITS = "doc_id long, text_key long, item_id long, similarity double, answer boolean, start int, end int"
 
 
@@ -46,6 +46,7 @@ class Space:
     words: np.ndarray
     weights: np.ndarray
     axes: np.ndarray
+    lookup: hashing.Lookup
 
 
 def _words(texts: hashing.Texts, powers: hashing.Powers) -> hashing.Words:
@@ -65,10 +66,10 @@ def _steps(words: hashing.Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _known(words: hashing.Words, space: Space, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Step and number of each word that the space gives a weight, and the steps of words that it lacks."""
-    number = np.minimum(np.searchsorted(space.words, words.hash), len(space.words) - 1)
-    same = space.words[number] == words.hash
-    met = np.flatnonzero(same & (space.weights[number] > 0))
-    return at[met], number[met], at[~same]
+    same, number = space.lookup.find(words.hash)
+    met = np.flatnonzero(same)
+    met = met[space.weights[number[met]] > 0]
+    return at[met], number[met].astype(np.int64), at[~same]
 
 
 def _pairs(steps: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
@@ -88,7 +89,7 @@ def _passages(at: np.ndarray, number: np.ndarray, goes_on: np.ndarray, space: Sp
 
 
 def _frequencies(space: Space):
-    """In how many passages each word stands, and the number of passages last."""
+    """How often each word stands in all texts, and last how many passages they would make without overlap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, found = hashing.Powers(), np.zeros(len(space.words) + 1)
         for batch in batches:
@@ -96,9 +97,7 @@ def _frequencies(space: Space):
                 words = _words(texts, powers)
                 at, goes_on = _steps(words)
                 step, number, _ = _known(words, space, at)
-                key = np.unique(np.r_[step * len(space.words) + number,
-                                      (step - np.r_[False, goes_on][step]) * len(space.words) + number])
-                found += np.r_[np.bincount(key % len(space.words), minlength=len(space.words)), len(goes_on)]
+                found += np.r_[np.bincount(number, minlength=len(space.words)), len(goes_on) / 2]
         yield sums.part(found)
     return run
 
@@ -115,9 +114,8 @@ def _there_and_back(space: Space):
                 passages = _passages(step, number, goes_on, space)
                 around = passages.copy()
                 around[1:][goes_on[:-1]] += passages[:-1][goes_on[:-1]]
-                order = np.argsort(number, kind="stable")
+                order, new = hashing.grouped(number, len(space.words))
                 step, number = step[order], number[order]
-                new = np.flatnonzero(np.r_[True, number[1:] != number[:-1]][: len(number)])
                 if len(new):
                     result[number[new]] += np.add.reduceat(around[step], new) * space.weights[number[new], None]
         yield sums.part(result.ravel())
@@ -172,6 +170,9 @@ def _search(space: Space, queries: np.ndarray, item_of: np.ndarray, items: list[
 
     def check(item: np.ndarray, text: np.ndarray, middle: int) -> tuple[float, bool, int, int] | None:
         best = None
+        around = text[max(0, middle - len(item)) : middle + 2 * STEP + len(item)]
+        if common_subsequence(item, around)[0] < REWORDED * len(item):
+            return None
         for begin in {max(0, middle - len(item)), max(0, middle - len(item) // 2), max(0, middle)}:
             part = text[begin : begin + len(item) + len(item) // 4 + 2]
             size, first, last = common_subsequence(item, part)
@@ -238,7 +239,8 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame) -> DataFra
         if not items:
             continue
         vocabulary = np.unique(np.concatenate(items))
-        space = Space(vocabulary, np.ones(len(vocabulary), np.float32), np.zeros((len(vocabulary), 0), np.float32))
+        space = Space(vocabulary, np.ones(len(vocabulary), np.float32), np.zeros((len(vocabulary), 0), np.float32),
+                      hashing.Lookup(vocabulary))
         found = sums.total(texts.mapInArrow(_frequencies(space), sums.PARTS))
         count = max(1.0, found[-1]) if len(found) else 1.0
         share = found[:-1] / count if len(found) else np.zeros(len(vocabulary))

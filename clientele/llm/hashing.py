@@ -117,6 +117,34 @@ def split_texts(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Te
         row = end
 
 
+def grouped(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal ids (below ``size``) together, and where each group starts in it."""
+    order = np.argsort(ids.astype(np.uint16) if size <= 1 << 16 else ids, kind="stable")
+    ids = ids[order]
+    return order, np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]][: len(ids)])
+
+
+class Lookup:
+    """Places of hashes in a sorted array of distinct ones, by way of a table over their first 18 bits."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.r_[hashes, np.uint64(0)]
+        self.first = np.searchsorted(hashes, np.arange(1 << 18, dtype=np.uint64) << np.uint64(46)).astype(np.int32)
+        sizes = np.diff(np.r_[self.first, len(hashes)])
+        self.most = int(sizes.max())
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are known, and their places."""
+        at = self.first[hashes >> np.uint64(46)]
+        met = self.hashes[at] == hashes
+        for _ in range(1, self.most):
+            rest = np.flatnonzero(~met & (self.hashes[at] < hashes) & (at < len(self.hashes) - 1))
+            at[rest] += 1
+            met[rest] = self.hashes[at[rest]] == hashes[rest]
+        met &= at < len(self.hashes) - 1
+        return met, at
+
+
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """Where the smallest of each ``width`` neighbouring values is, the first of equals, by the window's start.
 

@@ -30,7 +30,7 @@ from clientele.llm.scratch import Scratch
 
 VOCABULARY = 1024
 COMMON = 1 << 20
-DIMENSIONS = 24
+DIMENSIONS = 16
 NOISE = 32
 MINIBATCH = 16384
 RATE = 0.1
@@ -111,7 +111,11 @@ def _start(share: np.ndarray) -> list[np.ndarray]:
 
 
 def _scatter(size: int, at: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return np.stack([np.bincount(at, rows[:, k], size) for k in range(rows.shape[1])], axis=1)
+    """Sums of the rows that belong to one place."""
+    order, new = hashing.grouped(at, size)
+    total = np.zeros((size, rows.shape[1]), np.float32)
+    total[at[order[new]]] = np.add.reduceat(rows[order], new, axis=0)
+    return total
 
 
 def _learn(parameters: list[np.ndarray], seen: list[np.ndarray], share: np.ndarray, tokens, noise: np.ndarray) -> None:
@@ -119,7 +123,7 @@ def _learn(parameters: list[np.ndarray], seen: list[np.ndarray], share: np.ndarr
     context, turn_last, turn_second, word, bias = parameters
     target, last, second = tokens
     wanted = context[last] @ turn_last + context[second] @ turn_second
-    expected = np.log(len(noise) * share)
+    expected = np.log(len(noise) * share).astype(np.float32)
     true = 1 / (1 + np.exp((wanted * word[target]).sum(axis=1) + bias[target, 0] - expected[target]))
     false = -1 / (1 + np.exp(expected[noise] - wanted @ word[noise].T - bias[noise, 0]))
     back = true[:, None] * word[target] + false @ word[noise]
