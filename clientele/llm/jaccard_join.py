@@ -253,7 +253,9 @@ def near_duplicate_classes(documents: DataFrame, words: int = 5, percent: int =
     wanted = scratch.keep("wanted", near.groupBy("set_id").agg(
         F.collect_list(F.struct("leader", "i", "j", "own")).alias("groups")).join(
         members.select("set_id", *KEY, "size"), "set_id"))
-    whole = texts.join(wanted, KEY).mapInArrow(
+    sources = wanted.withColumnsRenamed({"doc_id": "source", "text_key": "source_key"})
+    whole = texts.join(sources, F.col("doc_id").eqNullSafe(F.col("source"))
+                       & (F.col("text_key") == F.col("source_key"))).mapInArrow(
         _whole_sets(words), "leader long, i int, j int, own int, set_id long, size int, shingles array<long>")
     ties = _dealt(whole).mapInArrow(_ties(percent), "a long, b long")
     roots = connected_components(ties, scratch)
