@@ -13,6 +13,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -21,7 +22,8 @@ from clientele.llm.hashing import split_texts
 
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A task forgets its words when it knows so many; only speed depends on it.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
+TOKENS_AT_ONCE = 1 << 18
 
 
 def _byte_characters() -> list[str]:
@@ -104,7 +106,7 @@ class BytePairs:
             return pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])], pa.large_string())
 
 
-def _encode(pairs: BytePairs, column: str, out: str):
+def _encode(pairs: BytePairs, column: str, out: str, verified: str | None = None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(WORDS).findall
         special = regex.compile("(" + "|".join(map(regex.escape, sorted(pairs.special, key=len, reverse=True))) + ")")
@@ -117,9 +119,9 @@ def _encode(pairs: BytePairs, column: str, out: str):
             return find(text)
 
         for batch in batches:
-            ids, sizes = [np.zeros(0, np.int32)], []
             for some in split_texts(batch.column(column)):
-                texts = [cut(t.as_py() or "") for t in batch.column(column)[some.first_row : some.first_row + len(some)]]
+                part = batch.slice(some.first_row, len(some))
+                texts = [cut(t.as_py() or "") for t in part.column(column)]
                 met = set(chain.from_iterable(texts))
                 if not known or len(known) + len(met) > KNOWN_WORDS:
                     known = {t: i for i, t in enumerate(pairs.special)}
@@ -133,25 +135,30 @@ def _encode(pairs: BytePairs, column: str, out: str):
                 word = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64, sum(counts))
                 size = ends[word + 1] - ends[word]
                 last = np.r_[0, np.cumsum(size)]
-                ids.append(pool[np.repeat(ends[word] - last[:-1], size) + np.arange(last[-1])])
-                sizes.append(np.diff(last[np.r_[0, np.cumsum(counts)]]))
-            sizes = np.concatenate(sizes) if sizes else np.zeros(0, np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)),
-                                             pa.array(np.concatenate(ids)))
-            names = [n for n in batch.schema.names if n != out]
-            yield pa.record_batch([*(batch.column(n) for n in names), lists], [*names, out])
+                ids = pool[np.repeat(ends[word] - last[:-1], size) + np.arange(last[-1])]
+                offsets = last[np.r_[0, np.cumsum(counts)]]
+                columns = {n: part.column(n) for n in part.schema.names if n not in (out, verified)}
+                columns[out] = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
+                if verified:
+                    columns[verified] = pc.equal(pairs.decode(ids, offsets), part.column(column).cast(
+                        pa.large_string()).fill_null(""))
+                yield pa.record_batch(list(columns.values()), list(columns))
     return run
 
 
 def _decode(pairs: BytePairs, column: str, out: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(column)
-            sizes = np.array(lists.value_lengths().fill_null(0), np.int64)
-            flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            texts = pairs.decode(flat, np.r_[0, np.cumsum(sizes)]).cast(pa.string())
-            names = [n for n in batch.schema.names if n != out]
-            yield pa.record_batch([*(batch.column(n) for n in names), texts], [*names, out])
+            sizes = np.array(batch.column(column).value_lengths().fill_null(0), np.int64)
+            ends, row = np.r_[0, np.cumsum(sizes)], 0
+            while row < len(sizes):
+                end = max(row + 1, int(np.searchsorted(ends, ends[row] + TOKENS_AT_ONCE, "right")) - 1)
+                part = batch.slice(row, end - row)
+                flat = part.column(column).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+                texts = pairs.decode(flat, ends[row : end + 1] - ends[row]).cast(pa.string())
+                names = [n for n in batch.schema.names if n != out]
+                yield pa.record_batch([*(part.column(n) for n in names), texts], [*names, out])
+                row = end
     return run
 
 
@@ -159,15 +166,18 @@ def _with_column(rows: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([*(f for f in rows.schema if f.name != name), T.StructField(name, kind)])
 
 
-def encode(documents: DataFrame, tokenizer: str, column: str = "text", out: str = "token_ids") -> DataFrame:
-    """The rows with the token ids of a text column.
+def encode(documents: DataFrame, tokenizer: str, column: str = "text", out: str = "token_ids",
+           verified: str | None = None) -> DataFrame:
+    """The rows with the token ids of a text column, and on request a column saying whether they decode to the text.
 
     ``tokenizer`` is the path of a byte-level BPE ``tokenizer.json``, read once by the driver.  Added tokens written in
     a text become their ids; none are added around it.  A null or empty text has no tokens.  A column that already has
     the name ``out`` is replaced; all other columns stay, rows are neither merged nor reordered.
     """
-    return documents.mapInArrow(_encode(BytePairs(tokenizer), column, out),
-                                _with_column(documents, out, T.ArrayType(T.IntegerType())))
+    schema = _with_column(documents, out, T.ArrayType(T.IntegerType()))
+    if verified:
+        schema = T.StructType([*(f for f in schema if f.name != verified), T.StructField(verified, T.BooleanType())])
+    return documents.mapInArrow(_encode(BytePairs(tokenizer), column, out, verified), schema)
 
 
 def decode(rows: DataFrame, tokenizer: str, column: str = "token_ids", out: str = "decoded") -> DataFrame:
