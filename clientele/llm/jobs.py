@@ -26,7 +26,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labels."""
     documents = _table(spark, data_dir, "documents")
     labels = _table(spark, data_dir, "labels").where(~_held_out(5))
-    model = toxicity.fit(documents, labels, Scratch(spark, "toxicity"))
+    model = toxicity.fit(documents, labels)
     return toxicity.score(documents.select("doc_id", _held_out(5).alias("held_out"), "text"), model, "score").select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -1,6 +1,6 @@
 """Toxicity scores learned with weak supervision.
 
-1. Lexicon: words and word beginnings that stand in toxic documents more often than chance, counted over all labelled
+1. Lexicon: words and word beginnings that stand in toxic documents more often than chance, counted over the labelled
    documents, so that each language's own terms and their inflections are found.
 2. Voters: the lexicon is dealt to ``LEXICON_VOTERS`` voters, each of which calls a document toxic, clean, or neither;
    pattern voters judge how often and how densely terms occur.  The given label is one more voter: it may be wrong.
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientele.llm import hashing
-from clientele.llm.scratch import Scratch
 
 LEXICON = 512
 LEXICON_VOTERS = 8
@@ -32,7 +31,9 @@ VOTERS = LEXICON_VOTERS + 2
 BEGINNINGS = (4, 5, 6, 7, 8)
 #: A term needs so much evidence: toxic documents that have it, times the log of how much likelier they are to.
 LEAST_EVIDENCE = 20
-#: The classifier is fitted to at most so many labelled documents, chosen by a hash of their ids.
+#: At most so many labels are used, chosen by a hash of their ids; being few, they are sent to the texts.
+LABELS = 200_000
+#: The classifier is fitted to at most so many of them.
 TRAINING_ROWS = 30_000
 #: How often a given label is right.
 LABEL_TRUST = 0.98
@@ -176,16 +177,18 @@ def _regression(rows: np.ndarray, target: np.ndarray, penalty: float = 1e-4, ste
     return weights, bias
 
 
-def fit(documents: DataFrame, labels: DataFrame, scratch: Scratch) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from all documents (doc_id, text) and the labels (doc_id, toxic 0/1) of some.
 
     Labels without a doc_id or a value, and documents without an id, are not used as labelled rows.  Without labels
     every text scores one half.
     """
-    labels = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
-        F.max("toxic").cast("int").alias("toxic"))
+    labels = labels.where("toxic in (0, 1) and doc_id is not null").groupBy(
+        F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic")).orderBy(
+        F.xxhash64("doc_id"), "doc_id")
+    some, fewer = (F.broadcast(labels.limit(n)) for n in (LABELS, TRAINING_ROWS))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    labelled = scratch.keep("labelled", texts.join(labels, "doc_id"))
+    labelled = texts.join(some, "doc_id")
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if not sizes:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(LEXICON, np.float32), 0.0)
@@ -197,15 +200,14 @@ def fit(documents: DataFrame, labels: DataFrame, scratch: Scratch) -> ToxicityMo
         (rate > 3 * other) & (F.col("evidence") >= LEAST_EVIDENCE)).orderBy(F.desc("evidence"), "term").limit(LEXICON).toPandas()
     terms = terms["term"].to_numpy(np.int64).view(np.uint64)
 
-    votes = texts.join(labels, "doc_id", "left").select("text", "toxic").mapInArrow(
+    votes = texts.join(some, "doc_id", "left").select("text", "toxic").mapInArrow(
         _votes(terms), "toxic int, pattern long").groupBy("toxic", "pattern").count().toPandas()
     pattern = votes["pattern"].to_numpy(np.int64)[:, None] // 3 ** np.arange(VOTERS) % 3
     given = votes["toxic"].fillna(-1).to_numpy(np.int64) + 1
     truth = label_model(pattern, given, votes["count"].to_numpy(float))
     posterior = dict(zip(zip(given.tolist(), votes["pattern"].tolist()), truth.tolist()))
 
-    sample = labelled.orderBy(F.xxhash64("doc_id", "text")).limit(TRAINING_ROWS)
-    voted = sample.select("text", "toxic", F.col("text").alias("copy")).mapInArrow(
+    voted = texts.join(fewer, "doc_id").select("text", "toxic", F.col("text").alias("copy")).mapInArrow(
         _posteriors(terms, posterior), "text string, target double")
     rows = voted.mapInArrow(_training_rows(terms), "target double, terms array<short>, values array<float>").toArrow()
     dense = np.zeros((rows.num_rows, LEXICON), np.float32)
