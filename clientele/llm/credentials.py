@@ -24,7 +24,8 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 SECRET_KEY = r"(?<![A-Za-z0-9+/_.=-])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/_.=-])"
-ENDPOINT = r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?|\b[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.amazonaws\.com\b"
+#: No repeated groups here, and one start for each run of characters: very long hosts must not exhaust stack or time.
+ENDPOINT = r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?|(?<![A-Za-z0-9.-])[A-Za-z0-9.-]+\.amazonaws\.com\b"
 #: In the order in which spans with one start are listed.
 KINDS = ["assign", "access", "hex", "key", "endpoint"]
 
