@@ -35,6 +35,8 @@ LEAST_EVIDENCE = 20
 LABELS = 200_000
 #: The classifier is fitted to at most so many of them.
 TRAINING_ROWS = 30_000
+#: A task passes its term counts on when it holds so many; only memory depends on it.
+TERMS_AT_ONCE = 1 << 19
 #: How often a given label is right.
 LABEL_TRUST = 0.98
 ABSTAIN, CLEAN, TOXIC = 0, 1, 2
@@ -62,23 +64,30 @@ def _terms(texts: hashing.Texts, powers: hashing.Powers) -> tuple[np.ndarray, np
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean documents of the batch have each term."""
+    """How many toxic and clean documents have each term, in parts."""
     powers = hashing.Powers()
+
+    def added(parts: list[np.ndarray]) -> np.ndarray:
+        """(term, toxic, clean) columns with each term once."""
+        rows = np.concatenate(parts, axis=1)
+        rows = rows[:, np.argsort(rows[0], kind="stable")]
+        new = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]][: rows.shape[1]])
+        return np.stack([rows[0, new], *(np.add.reduceat(r, new) if len(new) else r for r in rows[1:])])
+
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-        found, by_label = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        total = np.zeros((3, 0), np.int64)
         for texts in hashing.split_texts(batch.column("text")):
             terms, owner, _ = _terms(texts, powers)
             order = np.lexsort((owner, terms))
             terms, owner = terms[order], owner[order]
             new = np.flatnonzero(np.r_[True, (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])][: len(terms)])
-            found.append(terms[new])
-            by_label.append(toxic[texts.first_row + owner[new]].astype(np.int64))
-        terms, at = np.unique(np.concatenate(found), return_inverse=True)
-        by_label = np.concatenate(by_label)
-        yield pa.record_batch([hashing.signed(terms), pa.array(np.bincount(at, by_label, len(terms)).astype(np.int64)),
-                               pa.array(np.bincount(at, 1 - by_label, len(terms)).astype(np.int64))],
-                              ["term", "toxic", "clean"])
+            label = toxic[texts.first_row + owner[new]].astype(np.int64)
+            total = added([total, added([np.stack([terms[new].view(np.int64), label, 1 - label])])])
+            if total.shape[1] > TERMS_AT_ONCE:
+                yield pa.record_batch([pa.array(c) for c in total], ["term", "toxic", "clean"])
+                total = total[:, :0]
+        yield pa.record_batch([pa.array(c) for c in total], ["term", "toxic", "clean"])
 
 
 def _features(texts: hashing.Texts, powers: hashing.Powers, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
