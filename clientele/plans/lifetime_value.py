@@ -33,16 +33,19 @@ def _repeat(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetime.repeat_purchasers(_summary(spark, data_dir))
 
 
-def scored_repeat_customers(spark: SparkSession, data_dir: str, run: SavedRun | None = None) -> DataFrame:
-    """Repeat customers with prob_alive, 90/180/365-day forecasts, expected spend and ltv_12m."""
-    run = run or latest_run(spark, data_dir)
-    s = _repeat(spark, data_dir)
-    s = lifetime.with_prob_alive(s, run.bgnbd)
+def with_forecasts(repeat: DataFrame, run: SavedRun) -> DataFrame:
+    """Repeat customers' purchase summaries with all scores of a run's purchase and spend models."""
+    s = lifetime.with_prob_alive(repeat, run.bgnbd)
     s = lifetime.with_expected_purchases(s, run.bgnbd)
     s = lifetime.with_expected_spend(s, run.gamma_gamma)
     return lifetime.with_ltv(s, run.bgnbd, run.gamma_gamma)
 
 
+def scored_repeat_customers(spark: SparkSession, data_dir: str, run: SavedRun | None = None) -> DataFrame:
+    """Repeat customers with prob_alive, 90/180/365-day forecasts, expected spend and ltv_12m."""
+    return with_forecasts(_repeat(spark, data_dir), run or latest_run(spark, data_dir))
+
+
 def prob_alive(spark: SparkSession, data_dir: str) -> DataFrame:
     run = latest_run(spark, data_dir)
     return lifetime.with_prob_alive(_repeat(spark, data_dir), run.bgnbd).select("customer_id", "prob_alive")

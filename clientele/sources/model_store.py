@@ -8,7 +8,7 @@ numbers enter plans as literals (constant-folded, no join).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +108,33 @@ def load_run(store: DataFrame, run_id: int) -> SavedRun:
     return load_latest_run(store.filter(F.col("run_id") == run_id))
 
 
+def complete_runs(store: DataFrame) -> list[SavedRun]:
+    """All runs that can segment customers, by run_id, with the latest time each was saved at.
+
+    A model counts only if every parameter that scoring needs is there once: neither null nor with two values.
+    """
+    by_run: dict[int, list] = {}
+    for r in store.where("model != 'kmeans' or cluster is not null").distinct().collect():
+        by_run.setdefault(r["run_id"], []).append(r)
+    runs = []
+    for _, rows in sorted(by_run.items()):
+        values: dict[tuple, set] = {}
+        for r in rows:
+            cluster = r["cluster"] if r["model"] == "kmeans" else None
+            values.setdefault((r["model"], cluster, r["param"]), set()).add(_num(r["value"]))
+        clusters = {c for model, c, _ in values if model == "kmeans"}
+        needed = {"scaler": [(None, f"{s}_{f}") for s in ("mean", "std") for f in FEATURES],
+                  "kmeans": [(c, f"centroid_{f}") for c in clusters for f in FEATURES],
+                  "bgnbd": [(None, p) for p in ("r", "alpha", "a", "b")],
+                  "gamma_gamma": [(None, p) for p in ("p", "q", "v")]}
+        found = {model: [values.get((model, *key), {None}) for key in keys] for model, keys in needed.items()}
+        usable = {m for m, sets in found.items() if sets and all(len(v) == 1 and None not in v for v in sets)}
+        if {"scaler", "kmeans"} <= usable:
+            run = run_from_rows([r for r in rows if r["model"] in usable])
+            runs.append(replace(run, trained_at=max(r["trained_at"] for r in rows)))
+    return runs
+
+
 def run_to_rows(run: SavedRun) -> list[tuple]:
     """Long-form rows of a run, in the store's column order."""
     out: list[tuple] = []
