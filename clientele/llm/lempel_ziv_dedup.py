@@ -123,13 +123,12 @@ def copied_spans(documents: DataFrame, window: int = 50, phrase: int = PHRASE) -
     scratch.drop("phrases")
 
     # one block, the earliest, stands for all that have the same words around a phrase
-    blocks = scratch.keep("blocks", hits.groupBy("phrase", "surrounding").agg(
-        F.min(F.struct("doc_id", "text_key", "first", "last")).alias("block")))
-    through = (hits.join(blocks, ["phrase", "surrounding"]).where("doc_id > block.doc_id")
-               .select(*KEY, "first", "last"))
+    blocks = scratch.keep("blocks", hits.groupBy("phrase", "surrounding").agg(F.min("doc_id").alias("block")))
+    through = hits.join(blocks, ["phrase", "surrounding"]).where("doc_id > block").select(*KEY, "first", "last")
     unlike = blocks.groupBy("phrase").count().where("count > 1").select("phrase")
-    boundaries = blocks.join(unlike, "phrase").select("block.doc_id", "block.text_key", "phrase", "block.first",
-                                                      "block.last")
+    # a block may hold the same words more than once, and each place can be a copy
+    places = blocks.join(unlike, "phrase").withColumnRenamed("block", "doc_id")
+    boundaries = hits.join(places, ["phrase", "surrounding", "doc_id"]).select(*KEY, "phrase", "first", "last").distinct()
     windows = scratch.keep("windows", with_findings(texts, boundaries, "inner").mapInArrow(
         _single_windows(window), _WINDOWS))
     earliest = (windows.groupBy("phrase", "words").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("b"))

@@ -42,6 +42,15 @@ def test_copied_passages(documents, rows):
     assert any(r.n_removed for r in got)
 
 
+def test_passage_copied_twice_with_the_same_neighbours(spark):
+    passage = [f"p{i}" for i in range(60)]
+    section = [f"a{i}" for i in range(90)] + passage + [f"b{i}" for i in range(90)]
+    earlier = [f"c{i}" for i in range(90)] + passage + [f"d{i}" for i in range(90)]
+    rows = [(1, " ".join(earlier)), (2, " ".join(section + [f"e{i}" for i in range(20)] + section))]
+    got = remove_copied_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [(s.start, s.end) for s in r.spans] for r in got} == {1: [], 2: [(90, 150), (350, 410)]}
+
+
 def test_repeated_strings(documents, rows):
     texts = [(i, (t or "").encode()) for i, t in rows]
     count = Counter(t[at : at + 400] for i, t in texts if i is not None for at in range(len(t) - 399))
