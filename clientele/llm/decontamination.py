@@ -1,16 +1,14 @@
-"""Documents that contain benchmark items, also reworded ones, found by latent semantic retrieval.
+"""Documents that contain benchmark items, also reworded ones.
 
-Documents are read as overlapping passages of ``2 * STEP`` words, weighted by TF-IDF over the words of the benchmark.
-A randomised SVD over all passages gives the latent space: a random test matrix is multiplied by the passages and back,
-each task adding up its share, and the result is orthonormalised.  In that space every passage is compared with every
-passage of an item by cosine, lowered by the weight of the passage's words that the benchmark lacks.  What comes close
-and shares enough weighted words is checked word by word:
+Documents are read as overlapping passages of ``2 * STEP`` words.  Words of the benchmark weigh more the rarer they are
+in the documents, and every one weighs something, so an item is found however often it leaked.  The weight that a
+passage shares with each item is added up in full; where it is enough, the words are checked one by one:
 
 * The longest common subsequence must cover ``COPIED`` of the item's words within a stretch about as long as the item.
 * A paraphrase may keep less, ``REWORDED`` of them, if it also has the item's answer: its last words.
 
-Statistics cover all passages of all documents.  A benchmark is matched in blocks of ``ITEMS`` items, so what tasks are
-sent has a fixed size.
+Statistics cover all passages of all documents.  A benchmark is matched in blocks of ``ITEMS`` items, so the
+table of weights that a task holds stays small.
 """
 
 from __future__ import annotations
@@ -26,26 +24,25 @@ from pyspark.sql import functions as F
 from clientele.llm import hashing, sums
 
 STEP = 16
-RANK = 64
-ITEMS = 2000
-COSINE = 0.25
+#: Passages compared with all items at once.
+STRETCH = 4096
+#: A block of the benchmark has about so many items and characters at most.
+ITEMS = 500
+CHARACTERS = 1 << 17
 #: A passage needs so much of the weight of the item's words, as far as the item fits into it.
 SHARED = 0.5
 COPIED = 0.8
 REWORDED = 0.6
 ANSWER = 5
-#: A word that is met more often than this in a passage says nothing about their subject.
-COMMON = 0.03
 _HITS = "doc_id long, text_key long, item_id long, similarity double, answer boolean, start int, end int"
 
 
 @dataclass
 class Space:
-    """Sorted word hashes of a benchmark, their weights, and their coordinates (none before the SVD)."""
+    """Sorted word hashes of a benchmark and their weights."""
 
     words: np.ndarray
     weights: np.ndarray
-    axes: np.ndarray
     lookup: hashing.Lookup
 
 
@@ -64,12 +61,10 @@ def _steps(words: hashing.Words) -> tuple[np.ndarray, np.ndarray]:
     return at, goes_on
 
 
-def _known(words: hashing.Words, space: Space, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Step and number of each word that the space gives a weight, and the steps of words that it lacks."""
+def _known(words: hashing.Words, space: Space, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Step and number of each word that the benchmark has."""
     same, number = space.lookup.find(words.hash)
-    met = np.flatnonzero(same)
-    met = met[space.weights[number[met]] > 0]
-    return at[met], number[met].astype(np.int64), at[~same]
+    return at[same], number[same].astype(np.int64)
 
 
 def _pairs(steps: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
@@ -79,15 +74,6 @@ def _pairs(steps: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
     return both
 
 
-def _passages(at: np.ndarray, number: np.ndarray, goes_on: np.ndarray, space: Space) -> np.ndarray:
-    """Coordinates of each passage: a step and the next one of its text."""
-    steps = np.zeros((len(goes_on), space.axes.shape[1]), np.float32)
-    if len(at):
-        new = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-        steps[at[new]] = np.add.reduceat(space.axes[number] * space.weights[number, None], new)
-    return _pairs(steps, goes_on)
-
-
 def _frequencies(space: Space):
     """How often each word stands in all texts, and last how many passages they would make without overlap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,32 +82,12 @@ def _frequencies(space: Space):
             for texts in hashing.split_texts(batch.column("text")):
                 words = _words(texts, powers)
                 at, goes_on = _steps(words)
-                step, number, _ = _known(words, space, at)
+                _, number = _known(words, space, at)
                 found += np.r_[np.bincount(number, minlength=len(space.words)), len(goes_on) / 2]
         yield sums.part(found)
     return run
 
 
-def _there_and_back(space: Space):
-    """The test matrix times all passages, times the passages again."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, result = hashing.Powers(), np.zeros(space.axes.shape)
-        for batch in batches:
-            for texts in hashing.split_texts(batch.column("text")):
-                words = _words(texts, powers)
-                at, goes_on = _steps(words)
-                step, number, _ = _known(words, space, at)
-                passages = _passages(step, number, goes_on, space)
-                around = passages.copy()
-                around[1:][goes_on[:-1]] += passages[:-1][goes_on[:-1]]
-                order, new = hashing.grouped(number, len(space.words))
-                step, number = step[order], number[order]
-                if len(new):
-                    result[number[new]] += np.add.reduceat(around[step], new) * space.weights[number[new], None]
-        yield sums.part(result.ravel())
-    return run
-
-
 def common_subsequence(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """Length of the longest common subsequence, and the stretch of ``text`` from its first to its last gain.
 
@@ -140,58 +106,65 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> tuple[int, int, in
     return size, first, last
 
 
-def _search(space: Space, queries: np.ndarray, item_of: np.ndarray, items: list[np.ndarray], ids: list[int]):
-    """Passages near an item's, checked word by word."""
-    size = len(space.words)
-    keys = np.unique(np.concatenate([i * size + np.searchsorted(space.words, item) for i, item in enumerate(items)]))
-    least = np.array([SHARED * min(1, 2 * STEP / len(item)) * space.weights[np.searchsorted(
-        space.words, np.unique(item))].sum() for item in items])
+def _search(space: Space, items: list[np.ndarray], ids: list[int]):
+    """Passages that share enough with an item, checked word by word."""
+    def shares() -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each word in each item, and how much of it a passage needs."""
+        table = np.zeros((len(space.words), len(items)), np.float32)
+        for i, item in enumerate(items):
+            number = np.searchsorted(space.words, item)
+            table[number, i] = space.weights[number]
+        fits = np.array([min(1, 2 * STEP / len(item)) for item in items])
+        return table, (SHARED * fits * table.sum(axis=0)).astype(np.float32)
 
-    def candidates(words: hashing.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def candidates(words: hashing.Words, table: np.ndarray, least: np.ndarray):
         """Pairs of a passage and an item to be checked, and whether each passage has a next step."""
         at, goes_on = _steps(words)
-        step, number, lacking = _known(words, space, at)
-        passages = _passages(step, number, goes_on, space)
-        known = _pairs(np.bincount(step, space.weights[number] ** 2, len(goes_on)), goes_on)
-        other = _pairs(np.bincount(lacking, minlength=len(goes_on)) * float(space.weights.max()) ** 2, goes_on)
-        scale = np.sqrt(known / np.maximum(known + other, 1e-6) / np.maximum((passages ** 2).sum(axis=1), 1e-6))
-        some = np.flatnonzero(scale * np.sqrt((passages ** 2).sum(axis=1)) >= COSINE)
-        near, query = np.nonzero((passages[some] * scale[some, None]).astype(np.float32) @ queries.T >= COSINE)
-        pair = np.unique(some[near] * len(items) + item_of[query])
-        near, item = pair // len(items), pair % len(items)
-        begin, end = np.searchsorted(step, near), np.searchsorted(step, near + goes_on[near], "right")
-        count = end - begin
-        owner = np.repeat(np.arange(len(near)), count)
-        word = number[np.repeat(begin - np.cumsum(count) + count, count) + np.arange(len(owner))]
-        key = item[owner] * size + word
-        shared = keys[np.minimum(np.searchsorted(keys, key), len(keys) - 1)] == key
-        enough = np.bincount(owner[shared], space.weights[word[shared]], len(near)) >= least[item]
-        return near[enough], item[enough], goes_on
+        step, number = _known(words, space, at)
+        near, item = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for begin in range(0, len(goes_on), STRETCH):
+            # one step more than passages, for the last passage's second half
+            end = min(begin + STRETCH + 1, len(goes_on))
+            a, b = np.searchsorted(step, [begin, end])
+            shared = np.zeros((end - begin, len(items)), np.float32)
+            if a < b:
+                new = np.flatnonzero(np.r_[True, step[a + 1 : b] != step[a : b - 1]])
+                shared[step[a:b][new] - begin] = np.add.reduceat(table[number[a:b]], new)
+            some, which = np.nonzero(_pairs(shared, goes_on[begin:end])[:STRETCH] >= least)
+            near.append(some + begin)
+            item.append(which)
+        return np.concatenate(near), np.concatenate(item), goes_on
 
     def check(item: np.ndarray, text: np.ndarray, middle: int) -> tuple[float, bool, int, int] | None:
-        best = None
-        around = text[max(0, middle - len(item)) : middle + 2 * STEP + len(item)]
+        """The best stretch for an item that lies in the passage at least in part, from wherever it can start."""
+        best, width, origin = None, len(item) + len(item) // 4 + 2, max(0, middle - len(item))
+        around = text[origin : middle + 2 * STEP + width]
         if common_subsequence(item, around)[0] < REWORDED * len(item):
             return None
-        for begin in {max(0, middle - len(item)), max(0, middle - len(item) // 2), max(0, middle)}:
-            part = text[begin : begin + len(item) + len(item) // 4 + 2]
+        met = np.isin(around, item)
+        before = np.r_[0, np.cumsum(met)]
+        starts = np.flatnonzero(met)
+        count = before[np.minimum(starts + width, len(around))] - before[starts]
+        end = item[-ANSWER:]
+        for begin in starts[count >= REWORDED * len(item)].tolist():
+            part = around[begin : begin + width]
             size, first, last = common_subsequence(item, part)
             share = size / len(item)
-            if share < REWORDED or best and share <= best[0]:
+            if share < REWORDED or best and share < best[0][0]:
                 continue
-            end = item[-ANSWER:]
             answer = common_subsequence(end, part)[0] >= len(end) - len(end) // 4
-            if share >= COPIED or answer:
-                best = (share, answer, begin + first, begin + last)
-        return best
+            rank = share, answer, first - last
+            if (share >= COPIED or answer) and (best is None or rank > best[0]):
+                best = rank, (share, answer, origin + begin + first, origin + begin + last)
+        return best and best[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = hashing.Powers()
+        powers, (table, least) = hashing.Powers(), shares()
         for batch in batches:
             found: dict[tuple[int, int], tuple] = {}
             for texts in hashing.split_texts(batch.column("text")):
                 words = _words(texts, powers)
-                near, item_near, goes_on = candidates(words)
+                near, item_near, goes_on = candidates(words, table, least)
                 step_text = np.r_[0, np.cumsum(~goes_on)][: len(goes_on)]
                 text_step = np.searchsorted(step_text, np.arange(len(texts)))
                 for step, item in zip(near.tolist(), item_near.tolist()):
@@ -225,7 +198,8 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame) -> DataFra
     spark = documents.sparkSession
     texts = documents.select("text")
     rows = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
-    blocks = max(1, -(-rows.count() // ITEMS))
+    count, characters = rows.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    blocks = max(1, -(-count // ITEMS), -(-characters // CHARACTERS))
     hits = spark.createDataFrame([], _HITS)
     for block in range(blocks):
         part = rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").toArrow()
@@ -239,26 +213,11 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame) -> DataFra
         if not items:
             continue
         vocabulary = np.unique(np.concatenate(items))
-        space = Space(vocabulary, np.ones(len(vocabulary), np.float32), np.zeros((len(vocabulary), 0), np.float32),
-                      hashing.Lookup(vocabulary))
+        space = Space(vocabulary, np.ones(len(vocabulary), np.float32), hashing.Lookup(vocabulary))
         found = sums.total(texts.mapInArrow(_frequencies(space), sums.PARTS))
         count = max(1.0, found[-1]) if len(found) else 1.0
         share = found[:-1] / count if len(found) else np.zeros(len(vocabulary))
-        space.weights = np.where(share > COMMON, 0, -np.log(np.maximum(share, 0.5 / count))).astype(np.float32)
-        rank = min(RANK, len(vocabulary))
-        space.axes = np.random.default_rng(3).normal(size=(len(vocabulary), rank)).astype(np.float32)
-        back = sums.total(texts.mapInArrow(_there_and_back(space), sums.PARTS))
-        if len(back) and back.any():
-            space.axes = np.linalg.qr(back.reshape(-1, rank))[0].astype(np.float32)
-        queries, item_of = [], []
-        for i, item in enumerate(items):
-            number = np.searchsorted(vocabulary, item)
-            for begin in range(0, max(1, len(item) - STEP), STEP):
-                some = number[begin : begin + 2 * STEP]
-                queries.append((space.axes[some] * space.weights[some, None]).sum(axis=0))
-                item_of.append(i)
-        queries = np.array(queries)
-        queries /= np.maximum(np.sqrt((queries * queries).sum(axis=1, keepdims=True)), 1e-6)
+        space.weights = np.log1p(1 / np.maximum(share, 0.5 / count)).astype(np.float32)
         hits = hits.union(documents.select("doc_id", "text_key", "text").mapInArrow(
-            _search(space, queries, np.array(item_of), items, ids), _HITS))
+            _search(space, items, ids), _HITS))
     return hits
