@@ -30,7 +30,7 @@ STRETCH = 4096
 ITEMS = 500
 CHARACTERS = 1 << 17
 #: A passage needs so much of the weight of the item's words, as far as the item fits into it.
-SHARED = 0.5
+SHARED = 0.4
 COPIED = 0.8
 REWORDED = 0.6
 ANSWER = 5
