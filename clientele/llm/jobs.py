@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.llm import (byte_pair, credentials, decontamination, embedding_join, jaccard_join, lempel_ziv_dedup,
-                           log_bilinear, suffix_bucket_dedup, toxicity)
+                           log_bilinear, suffix_bucket_dedup, token_automaton, toxicity)
 from clientele.llm.documents import keyed
 from clientele.llm.scratch import Scratch
 
@@ -73,6 +73,13 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a context of 1,024 tokens."""
+    documents = _table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    return token_automaton.count_tokens(documents, tokenizer_path()).withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of each document under a model trained on nine tenths of them."""
     documents = _table(spark, data_dir, "documents")
