@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.llm import (byte_pair, credentials, decontamination, embedding_join, jaccard_join, lempel_ziv_dedup,
-                           log_bilinear, suffix_bucket_dedup, token_automaton, toxicity)
+                           log_bilinear, ranked_search, suffix_bucket_dedup, token_automaton, toxicity)
 from clientele.llm.documents import keyed
 from clientele.llm.scratch import Scratch
 
@@ -98,3 +98,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the items and where they stand."""
     return decontamination.contaminated_passages(
         keyed(_table(spark, data_dir, "documents")), _table(spark, data_dir, "benchmark")).drop("text_key")
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest in words to each benchmark item."""
+    return ranked_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
