@@ -6,8 +6,6 @@ per-row expression with the centroids as literals: no join, no shuffle.
 
 from __future__ import annotations
 
-import math
-
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -20,15 +18,18 @@ from clientele.operators.rfm import FEATURES
 Z = tuple(f"z_{f}" for f in FEATURES)
 
 
-def _dist2(centroid: Sequence[float]) -> Column:
-    return sum(((F.col(z) - F.lit(float(c))) ** 2 for z, c in zip(Z, centroid)), F.lit(0.0))
+def nearest_cluster(centroids: Mapping[int, Sequence[float]]) -> Column:
+    """Squared distance ``d`` and id ``c`` of the nearest centroid, ties to the smaller id."""
+    def distance(centroid: Sequence[float]) -> str:
+        return " + ".join(f"({z} - ({float(c)!r}D)) * ({z} - ({float(c)!r}D))" for z, c in zip(Z, centroid))
+
+    every = ", ".join(f"named_struct('d', {distance(c)}, 'c', {int(k)})" for k, c in sorted(centroids.items()))
+    return F.expr(f"array_min(array({every}))")
 
 
 def assign_clusters(z: DataFrame, centroids: Mapping[int, Sequence[float]]) -> DataFrame:
     """Adds ``cluster`` (nearest centroid, ties to the smaller id) and ``dist2``."""
-    best = F.array_min(F.array(*[F.struct(_dist2(c).alias("d"), F.lit(int(k)).alias("c"))
-                                 for k, c in sorted(centroids.items())]))
-    return z.withColumn("_best", best).withColumn("cluster", F.col("_best.c").cast("int")) \
+    return z.withColumn("_best", nearest_cluster(centroids)).withColumn("cluster", F.col("_best.c").cast("int")) \
             .withColumn("dist2", F.col("_best.d")).drop("_best")
 
 
@@ -150,22 +151,3 @@ def silhouette(assigned: DataFrame, anchors: DataFrame | None = None, block: int
     return scored.agg(F.avg(sv).alias("silhouette"), F.count("*").alias("anchors"),
                       F.stddev_samp(sv).alias("s_std")) \
                  .withColumn("clusters", sizes.select(F.count("*")).scalar().cast("int"))
-
-
-def estimated_silhouette(assigned: DataFrame, tolerance: float = 0.01, z_score: float = 2.576,
-                         pilot: int = 2000) -> tuple[float, int]:
-    """(mean silhouette, anchors) from a random sample of anchors, each scored against every point.
-
-    ``pilot`` anchors show how far silhouettes spread; the sample then grows to the size at which
-    z·σ/√m·√(1 − m/n) is the tolerance.  The rule is the same at every size; with ``pilot`` points or
-    fewer every point is an anchor and the value is exact.
-    """
-    n = assigned.count()
-    ordered = assigned.orderBy(F.xxhash64("aid"), "aid")
-    m = min(n, pilot)
-    res = silhouette(assigned, ordered.limit(m) if m < n else None).first()
-    need = (z_score * 1.1 * (res["s_std"] or 0.0) / tolerance) ** 2
-    wanted = min(n, math.ceil(need / (1 + need / max(n, 1))))
-    if wanted > m:
-        res = silhouette(assigned, ordered.limit(wanted) if wanted < n else None).first()
-    return float(res["silhouette"]), int(res["anchors"])

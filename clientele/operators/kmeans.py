@@ -1,159 +1,173 @@
-"""K-Means fitting on standardised RFM features with several k-means++ starts run together.
-
-All starts advance in lockstep: every pass over the cached feature table is
-one Spark job in which each partition assigns its points to the nearest
-centre of every start (numpy, vectorised) and emits per-start, per-cluster
-sums and counts; the driver only sees those few numbers.  Ten starts
-therefore cost as many passes over the data as one.
-
-Initialisation is k-means++ sampled exactly in a distributed way: the first
-centre of each start is the point with the smallest uniform random key, each
-further centre the point with the largest key ln(u)/D² (weighted reservoir
-sampling), where D² is the squared distance to the start's chosen centres.
-Iterations stop when no centre of any start moves, so the kept centres are
-the means of their members.
+"""K-Means fitting on standardised RFM features, for several cluster counts at once.
+
+1. The customers are summarised in a bounded number of grid cells (``cells``).
+2. Every start of every cluster count is solved on the cells by itself: k-means++ centres, then Lloyd's steps.  The
+   starts are rows of one Spark job.
+3. The best start of each count is corrected on all customers.  A pass gives the true means of all clusters; the
+   difference from the cells' means is then added to further steps on the cells, so a few passes replace many.
+
+Each kept centre is the mean of the customers nearest to it.
 """
 
 from __future__ import annotations
 
-import zlib
-from itertools import count
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from clientele.operators.cells import Cells, finest_width, summarise
 from clientele.operators.clustering import Z
 
+CELLS = 20_000
+#: Centres may differ from the means of their customers by so much: where corrections still help, and at the latest.
+EXACT, CLOSE = 1e-12, 1e-7
+
 
 @dataclass(frozen=True)
 class KMeansFit:
     centroids: dict[int, tuple[float, float, float]]
     inertia: float
-    iterations: int = 0
-
-
-def _rng(seed: int, step: int) -> np.random.Generator:
-    ctx = TaskContext.get()
-    part = ctx.partitionId() if ctx is not None else 0
-    return np.random.default_rng([seed, step, part])
-
-
-def _d2(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Squared distances, shape (starts, points, k)."""
-    return ((points[None, :, None, :] - centers[:, None, :, :]) ** 2).sum(axis=3)
-
+    passes: int = 0
+
+
+def distances2(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distances of all points to all centres."""
+    return sum((x[:, None] - c) ** 2 for x, c in zip(points.T, centers.T))
+
+
+def _step(points: np.ndarray, counts: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, float]:
+    """One of Lloyd's steps on weighted points, and the inertia before it.  Empty clusters move to the farthest points."""
+    d2 = distances2(points, centers)
+    near = d2.argmin(axis=1)  # ties go to the smaller cluster id
+    d2 = d2[np.arange(len(points)), near]
+    size = np.bincount(near, counts, len(centers))
+    sums = np.stack([np.bincount(near, counts * x, len(centers)) for x in points.T], axis=1)
+    empty = np.flatnonzero(size == 0)
+    if len(empty):
+        sums[empty], size[empty] = points[np.argsort(-d2, kind="stable")[: len(empty)]], 1
+    return sums / size[:, None], float(counts @ d2)
+
+
+def _first_centers(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:
+    """k-means++: each further centre is drawn by squared distance, the best of a few draws."""
+    centers = cells.means[random.choice(len(cells.counts), 1, p=cells.counts / cells.counts.sum())]
+    d2 = distances2(cells.means, centers)[:, 0]
+    while len(centers) < k:
+        share = cells.counts * d2
+        drawn = random.choice(len(share), 2 + int(np.log(k)), p=share / share.sum())
+        nearer = np.minimum(d2[:, None], distances2(cells.means, cells.means[drawn]))
+        best = int((cells.counts @ nearer).argmin())
+        centers, d2 = np.r_[centers, cells.means[drawn[best]][None]], nearer[:, best]
+    return centers
+
+
+def _solve(cells: Cells, ks: list[int], seed: int):
+    """Lloyd's steps on the cells from one start to the end, for each row's number of a start."""
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for number in batch["id"].tolist():
+                k = ks[number % len(ks)]
+                centers = _first_centers(cells, k, np.random.default_rng([seed, k, number // len(ks)]))
+                while True:
+                    moved, inertia = _step(cells.means, cells.counts, centers)
+                    if np.abs(moved - centers).max() <= EXACT:
+                        break
+                    centers = moved
+                rows.append((k, inertia, centers.ravel().tolist()))
+            yield pd.DataFrame(rows, columns=["k", "inertia", "centers"])
+    return run
+
+
+def _true_means(z: DataFrame, models: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, float]]:
+    """For each model the means of the points nearest to its centres, and its inertia, in one pass over all points."""
+    def sums(batches):
+        total: dict[tuple[int, int], np.ndarray] = {}
+        far: dict[tuple[int, int], tuple] = {}
+        for batch in batches:
+            points = batch[list(Z)].to_numpy(float)
+            for k, centers in models.items():
+                if not len(points):
+                    continue
+                d2 = distances2(points, centers)
+                near = d2.argmin(axis=1)
+                d2 = d2[np.arange(len(points)), near]
+                parts = np.stack([np.bincount(near, w, k) for w in (None, d2, *points.T)], axis=1)
+                worst = int(d2.argmax())
+                for c in range(k):
+                    total[k, c] = total.get((k, c), 0) + parts[c]
+                far[k, 0] = max(far.get((k, 0), (-1.0,)), (float(d2[worst]), *points[worst].tolist()))
+        yield pd.DataFrame([(*key, *row.tolist(), list(far.get(key, []))) for key, row in total.items()],
+                           columns=["k", "cluster", "n", "d2", *Z, "far"])
+
+    schema = f"k int, cluster int, n double, d2 double, {', '.join(f'{c} double' for c in Z)}, far array<double>"
+    found = z.select(*Z).mapInPandas(sums, schema).groupBy("k", "cluster").agg(
+        *(F.sum(c).alias(c) for c in ("n", "d2", *Z)), F.max("far").alias("far")).collect()
+    out = {}
+    for k, centers in models.items():
+        rows = sorted((r for r in found if r["k"] == k), key=lambda r: r["cluster"])
+        size = np.array([r["n"] for r in rows])
+        means = np.array([[r[c] for c in Z] for r in rows]) / np.maximum(size, 1)[:, None]
+        means[size == 0] = centers[size == 0]
+        if (size == 0).any():  # the farthest point of all starts the first empty cluster anew
+            means[np.flatnonzero(size == 0)[0]] = rows[0]["far"][1:]
+        out[k] = means, sum(r["d2"] for r in rows)
+    return out
 
-def _pick(data: DataFrame, centers: np.ndarray | None, n_starts: int, seed: int, step: int) -> np.ndarray:
-    """One k-means++ draw per start: a point with probability ∝ D² (uniform when ``centers`` is None)."""
 
-    def draw(batches):
-        best_key = np.full(n_starts, -np.inf)
-        best_pt = np.zeros((n_starts, len(Z)))
-        rng = _rng(seed, step)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pts = pdf[list(Z)].to_numpy(float)
-            u = rng.random((n_starts, len(pts)))
-            if centers is None:
-                keys = -u
-            else:
-                w = _d2(pts, centers).min(axis=2)
-                with np.errstate(divide="ignore"):
-                    keys = np.where(w > 0, np.log(u) / w, -np.inf)
-            idx = keys.argmax(axis=1)
-            top = keys[np.arange(n_starts), idx]
-            better = top > best_key
-            best_key = np.where(better, top, best_key)
-            best_pt[better] = pts[idx[better]]
-        yield pd.DataFrame({"s": np.arange(n_starts), "key": best_key,
-                            **{c: best_pt[:, i] for i, c in enumerate(Z)}})
-
-    rows = data.mapInPandas(draw, "s long, key double, " + ", ".join(f"{c} double" for c in Z)).collect()
-    out = np.zeros((n_starts, len(Z)))
-    best = np.full(n_starts, -np.inf)
-    for r in rows:
-        s = int(r["s"])
-        if r["key"] > best[s]:
-            best[s] = r["key"]
-            out[s] = [r[c] for c in Z]
-    return out
+def _corrected(cells: Cells, centers: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Where the steps would end if the cells' means were always off by as much as they are now."""
+    off = means - _step(cells.means, cells.counts, centers)[0]
+    for _ in range(200):
+        moved = _step(cells.means, cells.counts, means)[0] + off
+        if np.abs(moved - means).max() <= EXACT:
+            break
+        means = moved
+    return means
 
 
-def _lloyd_pass(data: DataFrame, centers: np.ndarray):
-    """Per start and cluster: coordinate sums and counts; per start: inertia against ``centers``."""
-    n_starts, k, _ = centers.shape
+def fit_models(z: DataFrame, ks: Iterable[int], n_init: int = 10, seed: int = 42) -> dict[int, KMeansFit]:
+    """The best of ``n_init`` starts for each cluster count, clusters numbered by descending log-monetary centre.
 
-    def stats(batches):
-        sums = np.zeros((n_starts, k, len(Z)))
-        counts = np.zeros((n_starts, k))
-        inertia = np.zeros(n_starts)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pts = pdf[list(Z)].to_numpy(float)
-            d2 = _d2(pts, centers)
-            lab = d2.argmin(axis=2)  # ties go to the smaller cluster id
-            inertia += d2.min(axis=2).sum(axis=1)
-            for s in range(n_starts):
-                np.add.at(sums[s], lab[s], pts)
-                counts[s] += np.bincount(lab[s], minlength=k)
-        s_idx, c_idx = np.meshgrid(np.arange(n_starts), np.arange(k), indexing="ij")
-        yield pd.DataFrame({"s": s_idx.ravel(), "c": c_idx.ravel(), "n": counts.ravel(),
-                            "inertia": np.where(c_idx.ravel() == 0, np.repeat(inertia, k), 0.0),
-                            **{z: sums[:, :, i].ravel() for i, z in enumerate(Z)}})
-
-    # One row per (partition, start, cluster): bounded by the partition count, summed here.
-    rows = data.mapInPandas(stats, "s long, c long, n double, inertia double, "
-                            + ", ".join(f"{z} double" for z in Z)).collect()
-    sums = np.zeros((n_starts, k, len(Z)))
-    counts = np.zeros((n_starts, k))
-    inertia = np.zeros(n_starts)
-    for r in rows:
-        s, c = int(r["s"]), int(r["c"])
-        counts[s, c] += r["n"]
-        inertia[s] += r["inertia"]
-        sums[s, c] += [r[z] for z in Z]
-    return sums, counts, inertia
-
-
-#: Each pass returns starts × k sums for so many points.
-POINTS_PER_TASK = 50_000
-
-
-def fit_kmeans(z: DataFrame, k: int, n_init: int = 10, seed: int = 42, tol: float = 1e-12) -> KMeansFit:
-    """Best of ``n_init`` k-means++ starts by inertia; clusters renumbered by descending log-monetary centroid.
-
-    ``z`` holds the z_* feature columns; it is cached here for the passes.
+    ``z`` holds the z_* feature columns and is read once for each pass, so it should be a stored table.  Counts above the
+    number of distinct points are left out: they would leave clusters empty.
     """
-    n = z.count()
-    if n < k:
-        raise ValueError(f"{n} points cannot form {k} clusters")
-    parts = max(1, -(-n // POINTS_PER_TASK))
-    data = z.select(*Z).repartition(parts).persist()
-    base = zlib.crc32(f"{seed}:{k}".encode())
-    centers = np.zeros((n_init, k, len(Z)))
-    centers[:, 0] = _pick(data, None, n_init, base, 0)
-    for j in range(1, k):
-        centers[:, j] = _pick(data, centers[:, :j], n_init, base, j)
-    for it in count(1):  # Lloyd's steps never repeat a partition of the points, so they end
-        sums, counts, _ = _lloyd_pass(data, centers)
-        # An empty cluster keeps its centre.
-        new = np.where(counts[..., None] > 0, sums / np.maximum(counts, 1)[..., None], centers)
-        shift = float(np.abs(new - centers).max())
-        centers = new
-        if shift <= tol:
-            break
-    _, _, inertia = _lloyd_pass(data, centers)
-    data.unpersist()
-    best = int(np.argmin(inertia))
-    cents = {c: tuple(float(v) for v in centers[best, c]) for c in range(k)}
-    order = sorted(cents, key=lambda c: -cents[c][2])
-    renumbered = {new_id: cents[old] for new_id, old in enumerate(order)}
-    return KMeansFit(renumbered, float(inertia[best]), it)
+    cells = summarise(z, finest_width(z, CELLS))
+    ks = [k for k in ks if k <= len(cells.counts)]
+    if not ks:
+        return {}
+    spark = z.sparkSession
+    starts = spark.range(0, len(ks) * n_init, 1, min(len(ks) * n_init, spark.sparkContext.defaultParallelism)).mapInPandas(
+        _solve(cells, ks, seed), "k int, inertia double, centers array<double>")
+    best = starts.groupBy("k").agg(F.min_by("centers", "inertia").alias("centers")).collect()
+    models = {r["k"]: np.array(r["centers"]).reshape(-1, len(Z)) for r in best}
+    shifts, plain, fits, passes = dict.fromkeys(models, np.inf), set(), {}, 0
+    while models:
+        passes += 1
+        for k, (means, inertia) in _true_means(z, models).items():
+            shift = float(np.abs(means - models[k]).max())
+            if shift <= (CLOSE if k in plain else EXACT):
+                order = np.argsort(-models[k][:, 2], kind="stable")
+                fits[k] = KMeansFit({i: tuple(models[k][c].tolist()) for i, c in enumerate(order)}, float(inertia), passes)
+                del models[k]
+                continue
+            if shift > shifts[k] / 2:  # corrections no longer help, but Lloyd's own steps always come to an end
+                plain.add(k)
+            shifts[k] = shift
+            models[k] = means if k in plain else _corrected(cells, models[k], means)
+    return fits
+
+
+def fit_kmeans(z: DataFrame, k: int, n_init: int = 10, seed: int = 42) -> KMeansFit:
+    """``fit_models`` for one cluster count; an error if there are fewer distinct points."""
+    fits = fit_models(z, [k], n_init, seed)
+    if k not in fits:
+        raise ValueError(f"fewer than {k} distinct points cannot form {k} clusters")
+    return fits[k]
 
 
 def k_candidates(n_customers: int, upper: int = 7, per_cluster: int = 20) -> list[int]:

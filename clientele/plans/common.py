@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clientele.operators.cleaning import clean_lines
-from clientele.sources.model_store import SavedRun, load_latest_run, read_model_store
-from clientele.sources.order_lines import COPY_KEY, read_order_lines, table_path
+from clientele.sources.model_store import SavedRun, load_latest_run, typed_store
+from clientele.sources.order_lines import COPY_KEY, read_order_lines
+from clientele.sources.snapshots import read_table
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def lines_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_model_store(spark, table_path(data_dir, "model_store"))
+    return typed_store(read_table(spark, data_dir, "model_store"))
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> SavedRun:

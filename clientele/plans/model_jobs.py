@@ -7,16 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.operators import clustering, fitting, kmeans, lifetime, rfm, sales
+from clientele.operators import clustering, fitting, kmeans, lifetime, rfm, sales, silhouettes
 from clientele.operators.quantiles import exact_summary
 from clientele.plans import cohort_reports, sales_reports
-from clientele.plans.common import latest_run, lines_with_repeats, model_store, order_lines
+from clientele.plans.common import latest_run, lines_with_repeats, model_store
 from clientele.plans.lifetime_value import _customer_scores, _summary
 from clientele.plans.segmentation import _rfm
 from clientele.session import find_paths, new_output_dir, output_root, stored
 from clientele.sources.model_store import (MODEL_STORE_SCHEMA, SavedRun, latest_run_rows, load_latest_run, load_run,
                                            next_run_id, read_model_store, run_to_rows, save_run)
 from clientele.sources.sinks import write_csv, write_json
+from clientele.sources.snapshots import take_snapshot
 
 BGNBD_PENALIZERS = (0.01, 0.1, 0.5, 1.0, 2.0)
 GAMMA_GAMMA_PENALIZERS = (0.001, 0.01, 0.1, 0.5)
@@ -138,33 +139,48 @@ def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 3, n_init: int = 10)
 def kmeans_elbow(spark: SparkSession, data_dir: str, ks=range(2, 9), n_init: int = 10) -> DataFrame:
     """Inertia of the best fit for each k, the elbow curve."""
     _, z = _features(spark, data_dir)
-    rows = [(int(k), kmeans.fit_kmeans(z, k, n_init=n_init).inertia) for k in ks]
-    return spark.createDataFrame(rows, "k int, inertia double")
+    fits = kmeans.fit_models(z, ks, n_init)
+    return spark.createDataFrame([(k, fit.inertia) for k, fit in sorted(fits.items())], "k int, inertia double")
 
 
-def _select_k(z: DataFrame, n_customers: int, n_init: int):
-    ks = kmeans.k_candidates(n_customers)
-    if not ks:
-        raise ValueError(f"{n_customers} customers are too few to choose a cluster count (need at least 20)")
-    pts = z.select(F.col("customer_id").alias("aid"), *clustering.Z)
-    results = []
-    for k in ks:
-        fit = kmeans.fit_kmeans(z, k, n_init=n_init)
-        assigned = clustering.assign_clusters(pts, fit.centroids).select("aid", "cluster", *clustering.Z)
-        results.append((k, clustering.estimated_silhouette(assigned)[0], fit))
-    best = max(results, key=lambda r: (r[1], -r[0]))
-    return results, best
+def _curve(z: DataFrame, ks, n_init: int, tolerance: float) -> list[tuple[int, float, bool, kmeans.KMeansFit]]:
+    """(k, silhouette, is_best, fit) for each cluster count; the highest silhouette wins, the smallest k on ties."""
+    fits = kmeans.fit_models(z, ks, n_init)
+    found = silhouettes.mean_silhouettes(z.select(F.col("customer_id").alias("aid"), *clustering.Z),
+                                         {k: list(fit.centroids.values()) for k, fit in fits.items()}, tolerance)
+    best = max(fits, key=lambda k: (found[k].value, -k), default=None)
+    return [(k, found[k].value, k == best, fits[k]) for k in sorted(fits)]
+
+
+def _select_k(z: DataFrame, n_init: int):
+    """The curve over the candidates for the customers' number, each silhouette within 0.005, so that the chosen k is
+    within 0.01 of the best."""
+    n = z.count()
+    curve = _curve(z, kmeans.k_candidates(n), n_init, tolerance=0.005)
+    if not curve:
+        raise ValueError(f"{n} customers are too few or too alike to choose a cluster count (need at least 20)")
+    return curve
 
 
 def select_k(spark: SparkSession, data_dir: str, n_init: int = 10) -> DataFrame:
     """Silhouette of the best fit for each candidate k; the highest wins, the smallest k on ties."""
     _, z = _features(spark, data_dir)
-    n = z.count()
-    results, best = _select_k(z, n, n_init)
-    return spark.createDataFrame([(k, s, k == best[0], fit.inertia) for k, s, fit in results],
+    return spark.createDataFrame([(k, s, best, fit.inertia) for k, s, best, fit in _select_k(z, n_init)],
                                  "k int, silhouette double, is_best boolean, inertia double")
 
 
+def cluster_count_curve(spark: SparkSession, data_dir: str, ks=range(2, 9), n_init: int = 10) -> DataFrame:
+    """Inertia, silhouette and centroids for every cluster count, to choose the number of segments.
+
+    Counts above the number of distinct customers' features are left out.
+    """
+    _, z = _features(spark, data_dir)
+    rows = [(k, fit.inertia, s, best, [list(c) for c in fit.centroids.values()])
+            for k, s, best, fit in _curve(z, ks, n_init, tolerance=0.01)]
+    return spark.createDataFrame(rows, "k int, inertia double, silhouette double, is_best boolean, "
+                                       "centroids array<array<double>>")
+
+
 # ----------------------------------------------------------- saved-run jobs
 
 def load_latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,8 +327,7 @@ def train(spark: SparkSession, data_dir: str, n_init: int = 10) -> SavedRun:
     Saves everything with metadata as one new run and returns it.
     """
     scaler, z = _features(spark, data_dir)
-    n = z.count()
-    _, (best_k, _, km) = _select_k(z, n, n_init)
+    best_k, km = next((k, fit) for k, _, best, fit in _select_k(z, n_init) if best)
     summary = stored(_summary(spark, data_dir), "purchase-summary")
     bg_data = fitting.bgnbd_input(summary)
     bg = fitting.fit_with_fallback(lambda p: fitting.fit_bgnbd(summary, p, bg_data), BGNBD_PENALIZERS)
@@ -344,14 +359,8 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot(spark: SparkSession, data_dir: str) -> str:
-    """A folder with copies of the order lines and the given model runs as they are now.
-
-    Jobs of one refresh read it, so a delivery that arrives meanwhile can't mix two states.
-    """
-    out = new_output_dir(spark, "snapshot")
-    order_lines(spark, data_dir).write.parquet(f"{out}/order_lines.parquet")
-    model_store(spark, data_dir).write.parquet(f"{out}/model_store.parquet")
-    return out
+    """The order lines and model runs as they are now, for all steps of one job: a delivery meanwhile can't mix two states."""
+    return take_snapshot(spark, data_dir, ["order_lines", "model_store"], new_output_dir(spark, "snapshot"))
 
 
 def score_with_new_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.operators import clustering, profiling, purchases, rfm
+from clientele.operators import clustering, profiling, purchases, rfm, silhouettes
 from clientele.plans.common import clean, latest_order_date, latest_run
 from clientele.session import stored
 from clientele.sources.model_store import MissingModelError, SavedRun
@@ -131,7 +131,8 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean silhouette within 0.01 (99% of the time) from hash-chosen anchors, each scored against every customer."""
+    """Mean silhouette within 0.01 (99% of the time) from hash-chosen customers, each scored against all of them."""
+    run = latest_run(spark, data_dir)
     pts = stored(_silhouette_points(spark, data_dir), "silhouette-points")
-    value, anchors = clustering.estimated_silhouette(pts)
-    return spark.createDataFrame([(value, anchors)], "silhouette double, anchors bigint")
+    found = silhouettes.mean_silhouettes(pts, {0: [c for _, c in sorted(run.centroids.items())]})
+    return spark.createDataFrame([(s.value, s.anchors) for s in found.values()], "silhouette double, anchors bigint")

@@ -31,11 +31,14 @@ class MissingModelError(RuntimeError):
     """The saved run lacks a model the job cannot do without."""
 
 
-def read_model_store(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+def typed_store(df: DataFrame) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in MODEL_STORE_SCHEMA.fields])
 
 
+def read_model_store(spark: SparkSession, path: str) -> DataFrame:
+    return typed_store(spark.read.parquet(path))
+
+
 def latest_run_rows(store: DataFrame) -> DataFrame:
     """Rows of the highest run_id, each distinct row once."""
     latest = store.select(F.max("run_id")).scalar()

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clientele.sources.snapshots import read_table
+
 ORDER_LINE_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()),
     T.StructField("order_id", T.StringType()),
@@ -39,13 +41,9 @@ ORDER_LINE_COLUMNS = [f.name for f in ORDER_LINE_SCHEMA.fields]
 COPY_KEY = "row_id"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
 def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines from ``<data_dir>/order_lines.parquet``, typed as the export."""
-    df = spark.read.parquet(table_path(data_dir, "order_lines"))
+    """Order lines from ``<data_dir>/order_lines.parquet`` or a snapshot, typed as the export."""
+    df = read_table(spark, data_dir, "order_lines")
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name)
                       for f in ORDER_LINE_SCHEMA.fields])
 
