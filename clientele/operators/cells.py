@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clientele.operators.clustering import Z
 
 #: Cell widths in standard deviations, finest first; 0 keeps distinct points apart.
-WIDTHS = (0.0, *(4.0 ** -i for i in range(10, -2, -1)))
+WIDTHS = (0.0, *(2.0 ** -i for i in range(14, -4, -1)))
 
 
 @dataclass(frozen=True)

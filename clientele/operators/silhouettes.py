@@ -39,8 +39,12 @@ def _mean(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.divide(other - own, most, out=np.zeros_like(most), where=most > 0)
 
 
-def _bounds(points: np.ndarray, cells: Cells, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least and greatest silhouette that each point can have; ``cells.groups`` are clusters, in order."""
+def _bounds(points: np.ndarray, cells: Cells, centers: np.ndarray,
+            spreads: tuple[float, ...] = (0.0, 1.0)) -> tuple[np.ndarray, np.ndarray]:
+    """The least and greatest silhouette that each point can have; ``cells.groups`` are clusters, in order.
+
+    With one share of the cells' spreads in place of both ends, both results are the silhouette at that share.
+    """
     clusters, starts = np.unique(cells.groups, return_index=True)
     size = np.add.reduceat(cells.counts, starts)
     own = np.searchsorted(clusters, distances2(points, centers).argmin(axis=1))
@@ -52,8 +56,9 @@ def _bounds(points: np.ndarray, cells: Cells, centers: np.ndarray) -> tuple[np.n
         row = np.arange(len(some))
         d2 = distances2(some, cells.means)
         bounds = []
-        for values in [d2] if cells.exact else [d2, d2 + cells.spread]:
-            sums = np.add.reduceat(np.sqrt(values) * cells.counts, starts, axis=1)
+        for share in spreads[:1] if cells.exact else spreads:
+            far = np.sqrt(d2 + share * cells.spread)
+            sums = np.add.reduceat(np.multiply(far, cells.counts, out=far), starts, axis=1)
             inside = sums[row, mine] / np.maximum(size[mine] - 1, 1)
             sums /= size
             sums[row, mine] = np.inf
@@ -76,8 +81,8 @@ def mean_silhouettes(points: DataFrame, centroids: Mapping[int, Sequence[Sequenc
     """The mean silhouette of the points under each set of centroids (plain Euclidean distance, 0 for lone points).
 
     ``points`` has a unique ``aid`` and the z_* features; each belongs to its nearest centroid.  Up to ``ALL_UP_TO``
-    points the values are exact.  Above that they are within ``tolerance`` in 99 % of cases: half of it is allowed to the
-    bounds and half to the draw of the customers measured.
+    points the values are exact.  Above that they are within ``tolerance`` in 99 % of cases: a fifth of it is allowed to
+    the bounds and the rest to the draw of the customers measured.
     """
     models = {m: np.array(centers, float) for m, centers in centroids.items()}
     n, cells_wanted = points.count(), CELLS
@@ -92,13 +97,13 @@ def mean_silhouettes(points: DataFrame, centroids: Mapping[int, Sequence[Sequenc
         for m, some in cells.items():
             drawn = random.choice(len(some.counts), min(PILOT, len(some.counts)), p=some.counts / some.counts.sum())
             low, high = _bounds(some.means[drawn], some, models[m])
-            wanted = max(wanted, (SAFETY * WITHIN_99 * float(np.std((low + high) / 2)) / (tolerance / 2)) ** 2)
+            wanted = max(wanted, (SAFETY * WITHIN_99 * float(np.std((low + high) / 2)) / (0.8 * tolerance)) ** 2)
             vague = max(vague, float(np.mean(high - low)) / 2)
-        if vague <= tolerance / 2 / SAFETY or every.exact:
+        if vague <= 0.2 * tolerance / SAFETY or every.exact:
             break
         cells_wanted *= 4
     share = max(wanted, ALL_UP_TO) / (max(wanted, ALL_UP_TO) + n)
-    anchors = points if share >= 0.5 else points.where(F.pmod(F.xxhash64("aid"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    anchors = points if share >= 0.8 else points.where(F.pmod(F.xxhash64("aid"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
 
     def score(batches):
         sums = np.zeros((len(models), 2))
@@ -106,9 +111,10 @@ def mean_silhouettes(points: DataFrame, centroids: Mapping[int, Sequence[Sequenc
             some = batch[list(Z)].to_numpy(float)
             for i, (m, centers) in enumerate(models.items()):
                 if len(some):
-                    sums[i] += len(some), sum(v.sum() for v in _bounds(some, cells[m], centers)) / 2
+                    sums[i] += len(some), _bounds(some, cells[m], centers, (0.5,))[0].sum()
         yield pd.DataFrame({"model": list(models), "n": sums[:, 0].astype(int), "s": sums[:, 1]})
 
-    rows = anchors.select(*Z).mapInPandas(score, "model int, n long, s double").groupBy("model").agg(
+    tasks = points.sparkSession.sparkContext.defaultParallelism
+    rows = anchors.select(*Z).repartition(tasks).mapInPandas(score, "model int, n long, s double").groupBy("model").agg(
         F.sum("n").alias("n"), F.sum("s").alias("s")).collect()
     return {r["model"]: Silhouette(r["s"] / r["n"], r["n"]) for r in rows}
