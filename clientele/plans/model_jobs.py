@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 from clientele.operators import clustering, fitting, kmeans, lifetime, rfm, sales, silhouettes
 from clientele.operators.quantiles import exact_summary
 from clientele.plans import cohort_reports, sales_reports
-from clientele.plans.common import latest_run, lines_with_repeats, model_store
+from clientele.plans.common import latest_run, lines_with_repeats, model_store, order_lines
+from clientele.plans.feed_jobs import FeedIngest
 from clientele.plans.lifetime_value import _customer_scores, _summary
 from clientele.plans.segmentation import _rfm
 from clientele.session import find_paths, new_output_dir, output_root, stored
+from clientele.sources.line_feed import read_line_feed
 from clientele.sources.model_store import (MODEL_STORE_SCHEMA, SavedRun, latest_run_rows, load_latest_run, load_run,
                                            next_run_id, read_model_store, run_to_rows, save_run)
 from clientele.sources.sinks import write_csv, write_json
-from clientele.sources.snapshots import take_snapshot
+from clientele.sources.snapshots import list_files, take_snapshot
 
 BGNBD_PENALIZERS = (0.01, 0.1, 0.5, 1.0, 2.0)
 GAMMA_GAMMA_PENALIZERS = (0.001, 0.01, 0.1, 0.5)
@@ -47,18 +50,11 @@ def _save(spark: SparkSession, data_dir: str, **models) -> SavedRun:
     return run
 
 
-def _require(res: fitting.FitResult) -> fitting.FitResult:
-    if not res.converged:
-        raise fitting.FitDidNotConverge(
-            f"{res.model} did not converge after {res.iterations} iterations (max |gradient| {res.gradient_norm:.3g})")
-    return res
-
-
 # --------------------------------------------------------------------- fits
 
 def bgnbd_fit(spark: SparkSession, data_dir: str, penalizer: float = 0.01) -> DataFrame:
     """Fits BG/NBD on repeat buyers, saves it as a new run, returns the parameters and objective."""
-    res = _require(fitting.fit_bgnbd(_summary(spark, data_dir), penalizer))
+    res = fitting.require_converged(fitting.fit_bgnbd(_summary(spark, data_dir), penalizer))
     _save(spark, data_dir, bgnbd={**res.params, "penalizer": penalizer})
     p = res.params
     return spark.createDataFrame([(p["r"], p["alpha"], p["a"], p["b"], res.objective, res.customers)],
@@ -66,7 +62,7 @@ def bgnbd_fit(spark: SparkSession, data_dir: str, penalizer: float = 0.01) -> Da
 
 
 def gamma_gamma_fit(spark: SparkSession, data_dir: str, penalizer: float = 0.001) -> DataFrame:
-    res = _require(fitting.fit_gamma_gamma(_summary(spark, data_dir), penalizer))
+    res = fitting.require_converged(fitting.fit_gamma_gamma(_summary(spark, data_dir), penalizer))
     _save(spark, data_dir, gamma_gamma={**res.params, "penalizer": penalizer})
     p = res.params
     return spark.createDataFrame([(p["p"], p["q"], p["v"], res.objective, res.customers)],
@@ -319,32 +315,57 @@ def export_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return master
 
 
+def update_customer_master(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Merges the delivered export files into the order lines and rescores every customer, with their values before.
+
+    Both tables are scored with the latest saved run.  The invalid lines with their reasons, the merged table and the new
+    customer master are written.  After a stop, call it again with the same ``work_dir``: a delivery that was merged
+    already changes nothing.
+    """
+    run = latest_run(spark, data_dir)
+    run.require_segmentation()
+    given = snapshot(spark, data_dir)
+    ingest = FeedIngest(spark, work_dir or new_output_dir(spark, "customer_update"))
+    ingest.apply(read_line_feed(spark, data_dir), order_lines(spark, given))
+    merged = list_files(spark, "order_lines", ingest.table_path(), new_output_dir(spark, "snapshot"))
+    before = customer_master(spark, given, run).select("customer_id", F.col("monetary").alias("previous_monetary"), F.col(
+        "rfm_segment").alias("previous_segment"), F.col("ltv_12m").alias("previous_ltv_12m"))
+    master = stored(customer_master(spark, merged, run).join(before, "customer_id", "left"), "customer-master")
+    write_csv(master, new_output_dir(spark, "customer_master"))
+    return master
+
+
 # ----------------------------------------------------------------- training
 
 def train(spark: SparkSession, data_dir: str, n_init: int = 10) -> SavedRun:
     """Fits scaler, K-Means (k by silhouette), BG/NBD and, if the correlation gate passes, Gamma-Gamma.
 
-    Saves everything with metadata as one new run and returns it.
+    Saves everything with metadata as one new run and returns it.  A purchase or spend model that no penalizer makes
+    converge is missing from the run; its metadata says so (bgnbd_converged, gamma_gamma_converged), and so does a warning.
     """
     scaler, z = _features(spark, data_dir)
     best_k, km = next((k, fit) for k, _, best, fit in _select_k(z, n_init) if best)
     summary = stored(_summary(spark, data_dir), "purchase-summary")
     bg_data = fitting.bgnbd_input(summary)
     bg = fitting.fit_with_fallback(lambda p: fitting.fit_bgnbd(summary, p, bg_data), BGNBD_PENALIZERS)
-    gg = None
+    gg, fitted = None, {"bgnbd_converged": float(bg is not None)}
     if bg is not None:
         gate = lifetime.correlation_gate(summary).first()
         if gate["passes"]:
             gg_data = fitting.gamma_gamma_input(summary)
             gg = fitting.fit_with_fallback(lambda p: fitting.fit_gamma_gamma(summary, p, gg_data),
                                            GAMMA_GAMMA_PENALIZERS)
+            fitted["gamma_gamma_converged"] = float(gg is not None)
+    for name, converged in fitted.items():
+        if not converged:
+            warnings.warn(f"{name.removesuffix('_converged')} did not converge with any penalizer; the run is saved without it")
     bg_params = {**bg.params, "penalizer": bg.penalizer} if bg else None
     gg_params = {**gg.params, "penalizer": gg.penalizer} if gg else None
     probe = SavedRun(run_id=0, trained_at=None, scaler=scaler, centroids=km.centroids, bgnbd=bg_params,
                      gamma_gamma=gg_params)
     customers, s = _ltv_summary(spark, data_dir, probe)
     meta = {"best_k": float(best_k), "customers_ltv": float(customers), "avg_ltv": _r2(s["mean"]),
-            "median_ltv": _r2(s["median"]), "top10_ltv": _r2(s["p90"])}
+            "median_ltv": _r2(s["median"]), "top10_ltv": _r2(s["p90"]), **fitted}
     return _save(spark, data_dir, scaler=scaler, centroids=km.centroids, bgnbd=bg_params,
                  gamma_gamma=gg_params, meta=meta)
 

@@ -36,10 +36,16 @@ def _listed(spark: SparkSession, manifest: str) -> tuple[str, list[str]]:
     return (rows[0][0] if rows else ""), [unquote(r[1]) for r in rows]
 
 
+def list_files(spark: SparkSession, name: str, path: str, out: str) -> str:
+    """Write the manifest of the table at ``path`` to the folder ``out``, under the name ``name``, and return the folder."""
+    _files(spark, path).coalesce(1).write.parquet(_manifest(out, name))
+    return out
+
+
 def take_snapshot(spark: SparkSession, data_dir: str, names: list[str], out: str) -> str:
     """Write the manifests of some tables to the new folder ``out`` and return it."""
     for name in names:
-        _files(spark, table_path(data_dir, name)).coalesce(1).write.parquet(_manifest(out, name))
+        list_files(spark, name, table_path(data_dir, name), out)
     return out
 
 
