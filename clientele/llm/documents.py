@@ -17,8 +17,8 @@ def keyed(documents: DataFrame) -> DataFrame:
 def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Each keyed document with the list ``found`` of its findings (null: none).
 
-    A document's list is bounded by the length of its text.
+    A document's list is bounded by the length of its text: repeated rows have equal findings, which count once.
     """
     rest = [c for c in findings.columns if c not in KEY]
-    lists = findings.groupBy(*KEY).agg(F.collect_list(F.struct(*rest)).alias("found"))
+    lists = findings.groupBy(*KEY).agg(F.collect_set(F.struct(*rest)).alias("found"))
     return documents.join(lists, KEY, how)

@@ -35,8 +35,8 @@ from clientele.llm.scratch import Scratch
 GRAM = 50
 STEP = 16
 _RUNS = "bucket long, ends long, doc_id long, text_key long, anchor int, first int, last int"
-_STEPS = ("bucket long, ends long, doc_id long, text_key long, first int, last int, repeated boolean, "
-          "suffixes array<long>")
+_STEPS = "bucket long, ends long, doc_id long, text_key long, first int, last int, repeated boolean"
+_SUFFIXES = "suffix long, doc_id long, text_key long, first int, repeated boolean"
 _KEPT = ("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
          "spans array<struct<start:int,end:int>>")
 _KEPT_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(),
@@ -100,15 +100,36 @@ def _steps(length: int, gram: int, step: int):
                 b = np.minimum(nearest, last[which]).astype(np.int64)
                 origin = texts.starts[owner[which] - texts.first_row]
                 sizes = b - a + 1
-                offsets = np.r_[0, np.cumsum(sizes)]
-                each = np.repeat(a + origin - offsets[:-1], sizes) + np.arange(offsets[-1])
                 yield pa.record_batch(
                     [hashing.signed(common[nearest + origin]),
                      hashing.signed(_pair(_pair(deep[a + origin], deep[b + origin]), sizes.astype(np.uint64))),
                      batch.column(0).take(pa.array(owner[which])), batch.column(1).take(pa.array(owner[which])),
-                     pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(repeated[which]),
-                     pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), hashing.signed(deep[each]))],
-                    ["bucket", "ends", "doc_id", "text_key", "first", "last", "repeated", "suffixes"])
+                     pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(repeated[which])],
+                    ["bucket", "ends", "doc_id", "text_key", "first", "last", "repeated"])
+    return run
+
+
+def _suffixes(length: int, gram: int):
+    """Round 3: each suffix of the steps that are left."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = hashing.Powers()
+        for batch in batches:
+            found = batch.column(3)
+            owner = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy()))
+            first, last, repeated = (found.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(3))
+            for texts in hashing.split_texts(batch.column(2)):
+                here = np.flatnonzero((owner >= texts.first_row) & (owner < texts.first_row + len(texts)))
+                if not len(here):
+                    continue
+                deep = deepen(hashing.Stretches(hashing.BYTES[texts.data], powers).every(gram), gram, length)
+                count = last[here] - first[here] + 1
+                which = np.repeat(here, count)
+                place = first[which] + np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
+                row = pa.array(owner[which])
+                yield pa.record_batch(
+                    [hashing.signed(deep[place + texts.starts[owner[which] - texts.first_row]]), batch.column(0).take(row),
+                     batch.column(1).take(row), pa.array(place.astype(np.int32)), pa.array(repeated[which])],
+                    ["suffix", "doc_id", "text_key", "first", "repeated"])
     return run
 
 
@@ -144,32 +165,33 @@ def repeated_strings(documents: DataFrame, length: int = 400, gram: int = GRAM,
     scratch = Scratch(documents.sparkSession, "repeated-strings")
     texts = keyed(documents).where("doc_id is not null")
     runs = scratch.keep("runs", texts.mapInArrow(_runs(length, gram), _RUNS))
-    shared = runs.groupBy("bucket").count().where("count > 1").select("bucket")
+    # keys to join with are written first, so that the join can split a bucket that holds many rows
+    shared = scratch.keep("shared", runs.groupBy("bucket").count().where("count > 1").select("bucket"))
     hits = scratch.keep("hits", runs.join(shared, "bucket"))
     scratch.drop("runs")
     kinds = scratch.keep("kinds", hits.groupBy("bucket", "ends").agg(
         F.min(F.struct(*KEY, "anchor", "first", "last")).alias("one"), (F.count("*") > 1).alias("repeated")))
     equal = hits.join(kinds.where("repeated").select("bucket", "ends"), ["bucket", "ends"]).select(
         *KEY, "first", "last")
-    mixed = kinds.groupBy("bucket").count().where("count > 1").select("bucket")
+    mixed = scratch.keep("mixed", kinds.groupBy("bucket").count().where("count > 1").select("bucket"))
     left = kinds.join(mixed, "bucket").select("one.doc_id", "one.text_key", "one.anchor", "one.first", "one.last",
                                               "repeated")
 
     steps = scratch.keep("steps", with_findings(texts, left, "inner").mapInArrow(
         _steps(length, gram, step), _STEPS))
-    buckets = steps.groupBy("bucket").agg(F.min("ends").alias("a"), F.max("ends").alias("b"), F.count("*").alias("n"))
-    open_steps = scratch.keep("open-steps", steps.join(
-        buckets.where("n > 1").select("bucket", (F.col("a") != F.col("b")).alias("mixed")), "bucket"))
+    buckets = scratch.keep("buckets", steps.groupBy("bucket").agg(F.count("*").alias("n"), (
+        F.min("ends") != F.max("ends")).alias("mixed")).where("n > 1").drop("n"))
+    open_steps = scratch.keep("open-steps", steps.join(buckets, "bucket"))
     scratch.drop("steps")
     repeats = open_steps.groupBy("bucket", "ends").count().where("count > 1").select("bucket", "ends")
     equal_steps = open_steps.where("not repeated").join(repeats, ["bucket", "ends"]).select(*KEY, "first", "last")
 
-    single = open_steps.where("mixed").select(*KEY, "first", "repeated", F.posexplode("suffixes").alias("i", "suffix"))
-    twice = single.groupBy("suffix").count().where("count > 1").select("suffix")
-    last = single.where("not repeated").join(twice, "suffix").select(
-        *KEY, (F.col("first") + F.col("i")).alias("first"), (F.col("first") + F.col("i")).alias("last"))
+    single = scratch.keep("suffixes", with_findings(texts, open_steps.where("mixed").select(
+        *KEY, "first", "last", "repeated"), "inner").mapInArrow(_suffixes(length, gram), _SUFFIXES))
+    twice = scratch.keep("twice", single.groupBy("suffix").count().where("count > 1").select("suffix"))
+    last = single.where("not repeated").join(twice, "suffix").select(*KEY, "first", F.col("first").alias("last"))
     spans = scratch.keep("spans", equal.union(equal_steps).union(last))
-    scratch.drop("hits", "kinds", "open-steps")
+    scratch.drop("hits", "kinds", "open-steps", "suffixes")
     return spans
 
 
