@@ -216,9 +216,9 @@ def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     truth = label_model(pattern, given, votes["count"].to_numpy(float))
     posterior = dict(zip(zip(given.tolist(), votes["pattern"].tolist()), truth.tolist()))
 
-    voted = texts.join(fewer, "doc_id").select("text", "toxic", F.col("text").alias("copy")).mapInArrow(
-        _posteriors(terms, posterior), "text string, target double")
-    rows = voted.mapInArrow(_training_rows(terms), "target double, terms array<short>, values array<float>").toArrow()
+    vote, prepare = _posteriors(terms, posterior), _training_rows(terms)
+    rows = texts.join(fewer, "doc_id").select("text", "toxic", F.col("text").alias("copy")).mapInArrow(
+        lambda batches: prepare(vote(batches)), "target double, terms array<short>, values array<float>").toArrow()
     dense = np.zeros((rows.num_rows, LEXICON), np.float32)
     at = 0
     for places, values in zip(rows.column("terms").chunks, rows.column("values").chunks):
