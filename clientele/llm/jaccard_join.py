@@ -8,8 +8,9 @@ shingles are not paired up:
   handled together, so a pair that meets in forty lists is looked at once for a leader, not forty times.
 * Relation by position: shingles after the prefix can add only so much overlap.  Members whose common prefix shingles
   leave no partner within reach are skipped before any whole set is read.
-* Relation by answer: what is left is compared as matrix products over the few shingles in which similar sets differ,
-  and a set that its group already ties to another is passed on as one tie, not as all its pairs.
+* Relation by answer: a set's overlap with its leader is computed once.  Two members' overlap follows from it and from
+  the few shingles in which they differ from the leader, and only these are passed on and compared, as matrix products.
+  A set that its group already ties to another is passed on as one tie, not as all its pairs.
 
 Groups larger than ``BLOCK`` are cut into blocks that meet pairwise in different tasks, so no task holds more than two
 blocks, and no pair is left out.
@@ -99,9 +100,15 @@ def _prefixes(words: int, percent: int, frequent: np.ndarray):
     return run
 
 
+_PLACE = "struct<leader:long,own:int,blocks:array<struct<i:int,j:int>>>"
+_WHOLE = "leader long, own int, blocks array<struct<i:int,j:int>>, set_id long, size int, shingles array<long>"
+_APART = ("leader long, own int, blocks array<struct<i:int,j:int>>, set_id long, size int, lead int, missing int, "
+          "shingles array<long>")
+
+
 def _whole_sets(words: int):
-    """The full shingle sets of some documents, for each group that needs them."""
-    names = ["leader", "i", "j", "own", "set_id", "size", "shingles"]
+    """The full shingle sets of some documents, once for each place in a group that needs them."""
+    names = ["leader", "own", "blocks", "set_id", "size", "shingles"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = hashing.Powers()
@@ -110,17 +117,44 @@ def _whole_sets(words: int):
             offsets = np.r_[0, np.cumsum([len(s) for _, s in sets])].astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.uint64), *(s for _, s in sets)])
             lists = pa.ListArray.from_arrays(pa.array(offsets), hashing.signed(flat))
-            groups = batch.column("groups")
-            owner = pc.list_parent_indices(groups)
-            group = groups.flatten()
+            places = batch.column("places")
+            owner = pc.list_parent_indices(places)
+            place = places.flatten()
             for at in range(0, len(owner), 1000):
                 some = owner[at : at + 1000]
-                yield pa.record_batch([*(group.field(i)[at : at + 1000] for i in range(4)),
+                yield pa.record_batch([*(place.field(i)[at : at + 1000] for i in range(3)),
                                        batch.column("set_id").take(some), batch.column("size").take(some),
                                        lists.take(some)], names)
     return run
 
 
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set as the shingles in which it differs from its leader; the leader's row comes first in its block."""
+    lead = np.zeros(0, np.int64)
+    for batch in batches:
+        lists, heads = batch.column("shingles"), batch.column("blocks").is_null().to_numpy(zero_copy_only=False)
+        flat, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        apart, missing, leads = [np.zeros(0, np.int64)], [], []
+        for head, a, b in zip(heads.tolist(), offsets, offsets[1:]):
+            if head:
+                lead = np.sort(flat[a:b])
+                continue
+            own = np.sort(flat[a:b])
+            at = np.minimum(np.searchsorted(lead, own), len(lead) - 1)
+            shared = lead[at] == own
+            lost = np.ones(len(lead), bool)
+            lost[at[shared]] = False
+            apart.append(np.r_[own[~shared], lead[lost]])
+            missing.append(int(lost.sum()))
+            leads.append(len(lead))
+        rows = batch.filter(pa.array(~heads))
+        ends = np.cumsum([len(x) for x in apart]).astype(np.int32)
+        yield pa.record_batch([*(rows.column(c) for c in ("leader", "own", "blocks", "set_id", "size")),
+                               pa.array(leads, pa.int32()), pa.array(missing, pa.int32()),
+                               pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(apart)))],
+                              ["leader", "own", "blocks", "set_id", "size", "lead", "missing", "shingles"])
+
+
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of one (leader, i, j) together, from rows sorted by these."""
     rest = None
@@ -188,7 +222,9 @@ def _ties(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
             rows, columns, common = _overlaps(group)
-            size = group.column("size").to_numpy().astype(np.int64)
+            size, missing = (group.column(c).to_numpy().astype(np.int64) for c in ("size", "missing"))
+            # both lack or both add what their differences share; the rest of the leader is in both but for what one lacks
+            common = group.column("lead")[0].as_py() - missing[rows][:, None] - missing[columns][None] + common
             union = size[rows][:, None] + size[columns][None] - common
             linked = common.astype(np.int64) * 100 >= percent * union
             root, before = np.arange(len(size)), None
@@ -250,21 +286,27 @@ def near_duplicate_classes(documents: DataFrame, words: int = 5, percent: int =
         "leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set_id", "size",
         "shingles")
     near = _dealt(placed).mapInArrow(_within_reach(percent), "leader long, i int, j int, own int, set_id long")
-    wanted = scratch.keep("wanted", near.groupBy("set_id").agg(
-        F.collect_list(F.struct("leader", "i", "j", "own")).alias("groups")).join(
+    near = scratch.keep("near", near.groupBy("set_id", "leader", "own").agg(
+        F.collect_list(F.struct("i", "j")).alias("blocks")))
+    heads = near.select("leader", "own").distinct().select(
+        F.col("leader").alias("set_id"), F.struct("leader", "own", F.lit(None).alias("blocks")).cast(_PLACE).alias("place"))
+    wanted = scratch.keep("wanted", near.select("set_id", F.struct("leader", "own", "blocks").cast(_PLACE).alias("place")).union(
+        heads).groupBy("set_id").agg(F.collect_list("place").alias("places")).join(
         members.select("set_id", *KEY, "size"), "set_id"))
     sources = wanted.withColumnsRenamed({"doc_id": "source", "text_key": "source_key"})
     whole = texts.join(sources, F.col("doc_id").eqNullSafe(F.col("source"))
-                       & (F.col("text_key") == F.col("source_key"))).mapInArrow(
-        _whole_sets(words), "leader long, i int, j int, own int, set_id long, size int, shingles array<long>")
-    ties = _dealt(whole).mapInArrow(_ties(percent), "a long, b long")
+                       & (F.col("text_key") == F.col("source_key"))).mapInArrow(_whole_sets(words), _WHOLE)
+    apart = whole.repartition("leader", "own").sortWithinPartitions("leader", "own", F.col("blocks").isNotNull()).mapInArrow(
+        _differences, _APART)
+    ties = _dealt(apart.select("*", F.inline("blocks")).drop("blocks")).mapInArrow(_ties(percent), "a long, b long")
     roots = connected_components(ties, scratch)
 
     classes = sets.select(*KEY, "set_id", "size").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     classes = scratch.keep("classes", classes.select(*KEY, F.col("size").cast("long").alias("n_shingles"),
                                                      F.coalesce("root", "set_id").alias("root")))
-    least = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    # written first, so that the join can split a class that holds many documents
+    least = scratch.keep("least", classes.groupBy("root").agg(F.min("doc_id").alias("component_id")))
     linked = classes.where("n_shingles > 0").join(least, "root").drop("root")
     alone = classes.where("n_shingles = 0").select(*KEY, "n_shingles", F.col("doc_id").alias("component_id"))
-    scratch.drop("sets", "members", "wanted")
+    scratch.drop("sets", "members", "near", "wanted")
     return linked.unionByName(alone)
