@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientele.llm.documents import KEY, keyed
+from clientele.llm.documents import KEY, keyed, unused
 
 SCOPE = 200
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -86,17 +86,21 @@ def span_text(spans: Column) -> Column:
 
 
 def redact(documents: DataFrame, mark: str = "[SECRET]", scope: int = SCOPE) -> DataFrame:
-    """The documents with each stretch of secrets in ``text`` replaced by a mark; all else stays as it is."""
+    """The documents with each stretch of secrets in ``text`` replaced by a mark; all else stays as it is.
+
+    A null text stays null, and any other columns stay, whatever their names.
+    """
+    doc_id, text_key, found = unused(documents, "id", "key", "spans")
     spans = secret_spans(documents, scope).where(F.size("spans") > 0).dropDuplicates(KEY)
-    spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
-    rows = documents.join(spans, F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
-                          & (F.xxhash64("text") == F.col("_key")), "left")
+    spans = spans.select(F.col("doc_id").alias(doc_id), F.col("text_key").alias(text_key), F.col("spans").alias(found))
+    rows = documents.join(spans, F.col("doc_id").cast("long").eqNullSafe(F.col(doc_id))
+                          & (F.xxhash64("text") == F.col(text_key)), "left")
 
     def reached(n: Column) -> Column:
-        return F.when(n > 0, F.array_max(F.transform(F.slice("_spans", 1, n), lambda s: s["end"]))).otherwise(0)
+        return F.when(n > 0, F.array_max(F.transform(F.slice(found, 1, n), lambda s: s["end"]))).otherwise(0)
 
-    pieces = F.transform("_spans", lambda s, n: F.when(s["start"] >= reached(n), F.concat(
+    pieces = F.transform(found, lambda s, n: F.when(s["start"] >= reached(n), F.concat(
         F.substring("text", reached(n) + 1, s["start"] - reached(n)), F.lit(mark))).otherwise(""))
-    rest = F.substring("text", reached(F.size("_spans")) + 1, F.length("text"))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
+    rest = F.substring("text", reached(F.size(found)) + 1, F.length("text"))
+    text = F.when(F.col(found).isNull(), F.col("text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
     return rows.select(*(text.alias(c) if c == "text" else documents[c] for c in documents.columns))

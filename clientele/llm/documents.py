@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 KEY = ["doc_id", "text_key"]
 
 
+def unused(rows: DataFrame, *names: str) -> list[str]:
+    """The names with as many underscores before them as it takes to clash with no column of the rows."""
+    taken, before = {c.lower() for c in rows.columns}, "_"
+    while any(before + n in taken for n in names):
+        before += "_"
+    return [before + n for n in names]
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """(doc_id, text_key, text): two rows with one id but different texts stay apart."""
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
