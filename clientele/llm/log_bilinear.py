@@ -9,9 +9,12 @@ parameters are averaged by the number of tokens.
 For scoring, the sums over the vocabulary are computed after all, once for every pair of context words, as batched
 matrix products.  A token's normalised log-probability is then three table look-ups.
 
-The network knows the ``VOCABULARY`` most frequent tokens; all others share one place in it and are told apart by
-their counts.  Counts cover every token of every training text.  The ``COMMON`` most frequent ones are sent to all
-tasks; the others, none of which is frequent, are looked up by a join.
+The network has ``VOCABULARY`` places.  The most frequent words have one each; the other words that were met twice or
+more share ``CLASSES`` places with words that stand in like surroundings (see ``word_classes``), and are told apart
+within their place by their counts.  So the words that the network knows grow with the corpus, its tables do not.
+
+Counts cover every token of every training text.  The ``COMMON`` most frequent ones are sent to all tasks; the others,
+none of which is frequent, are looked up by a join and share the place of new words.
 """
 
 from __future__ import annotations
@@ -27,10 +30,13 @@ from pyspark.sql import functions as F
 
 from clientele.llm import hashing, sums
 from clientele.llm.scratch import Scratch
+from clientele.llm.word_classes import word_classes
 
-VOCABULARY = 1024
+OWN = 1024
+CLASSES = 512
+VOCABULARY = OWN + CLASSES
 COMMON = 1 << 20
-DIMENSIONS = 16
+DIMENSIONS = 24
 NOISE = 32
 MINIBATCH = 16384
 RATE = 0.1
@@ -68,7 +74,7 @@ class LanguageModel:
     table: TokenTable
     tokens: int
     distinct: int
-    rare_mass: float
+    mass: np.ndarray
     first: np.ndarray
     second: np.ndarray
     norm: np.ndarray
@@ -93,6 +99,17 @@ def _before(places: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return last, second
 
 
+def _neighbours(table: TokenTable):
+    """For some texts: where their tokens stand in the table (-1: nowhere), and the places before and after each."""
+    def run(texts: hashing.Texts, powers: hashing.Powers) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        tokens, starts = _tokens(texts, powers)
+        at = np.minimum(np.searchsorted(table.tokens, tokens), len(table.tokens) - 1)
+        at = np.where(table.tokens[at] == tokens, at, -1)
+        places = np.where(at >= 0, table.places[at], RARE)
+        return at, places, _before(places, starts)[0], np.r_[places[1:], END]
+    return run
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     powers = hashing.Powers()
     for batch in batches:
@@ -163,8 +180,7 @@ def _norms(first: np.ndarray, second: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             last = batch.column(0).to_numpy()
-            weights = np.exp(second)
-            rows = [np.log(weights @ np.exp(first[i])).astype(np.float32).tobytes() for i in last]
+            rows = [r.tobytes() for r in np.log(np.exp(first[last]) @ np.exp(second).T).astype(np.float32)]
             yield pa.record_batch([pa.array(last), pa.array(rows, pa.binary())], ["last", "norm"])
     return run
 
@@ -179,13 +195,16 @@ def fit(texts: DataFrame, scratch: Scratch) -> LanguageModel:
     token, n = (np.array(top.column(i).to_numpy()) for i in (0, 1))
     token = token.view(np.uint64)
     place = np.zeros(len(token), np.int32)
-    words = np.flatnonzero(token != END_TOKEN)[: VOCABULARY - 2]
+    words = np.flatnonzero(token != END_TOKEN)[: OWN - 2]
     place[words], place[token == END_TOKEN] = np.arange(len(words)) + 2, END
     order = np.argsort(token)
     table = TokenTable(token[order], n[order], place[order])
-    share = np.bincount(place, n, VOCABULARY)
+    classes = word_classes(texts, _neighbours(table), np.where(table.places == RARE, table.counts, 0), OWN, CLASSES, scratch)
+    table.places = np.where(classes >= 0, OWN + classes, table.places).astype(np.int32)
+    share, words = np.bincount(table.places, table.counts, VOCABULARY), np.bincount(table.places, minlength=VOCABULARY)
     share[RARE] = total - share[END:].sum()
-    rare_mass = share[RARE] + SMOOTHING * (distinct - (place > 0).sum() + 1)
+    words[RARE] = distinct - words[END:].sum() + 1
+    mass = share + SMOOTHING * words
     share = (share + SMOOTHING) / (share + SMOOTHING).sum()
 
     flat = sums.total(texts.mapInArrow(_train(table, share), sums.PARTS))
@@ -198,34 +217,35 @@ def fit(texts: DataFrame, scratch: Scratch) -> LanguageModel:
     second = (context @ turn_second @ word.T + bias.T).astype(np.float32)
     norms = spark.range(0, VOCABULARY, 1, 16).mapInArrow(_norms(first, second), "last long, norm binary").collect()
     norm = np.stack([np.frombuffer(r["norm"], np.float32) for r in sorted(norms, key=lambda r: r["last"])])
-    return LanguageModel(counts, table, total, distinct, float(rare_mass), first, second, norm)
+    return LanguageModel(counts, table, total, distinct, mass, first, second, norm)
+
 
+def _score(model_table: TokenTable, mass: np.ndarray, first: np.ndarray, second: np.ndarray, norm: np.ndarray):
+    """Each text's tokens, the log10 of their counts as far as the table has them, the log10 probability of their places
+    for each count there, and the tokens that the table lacks."""
+    within = np.log10(np.maximum(mass, SMOOTHING))
 
-def _score(model_table: TokenTable, first: np.ndarray, second: np.ndarray, norm: np.ndarray):
-    """Each text's tokens, the log10 of their counts as far as the table has them, the network's log10 probability,
-    and the tokens that the table lacks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, row = hashing.Powers(), TaskContext.get().partitionId() << 33
         for batch in batches:
-            parts = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),) * 3]
+            parts = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),) * 2]
             missing = [np.zeros(0, np.uint64)]
             for texts in hashing.split_texts(batch.column("text")):
                 tokens, starts = _tokens(texts, powers)
                 count, place = model_table.find(tokens)
                 last, before = _before(place, starts)
                 logs = np.where(count >= 0, np.log10(np.maximum(count, 0) + SMOOTHING), 0)
-                network = (first[last, place] + second[before, place] - norm[last, before]) / np.log(10)
+                network = (first[last, place] + second[before, place] - norm[last, before]) / np.log(10) - within[place]
                 absent = count < 0
-                totals = [np.add.reduceat(x, starts[:-1]) for x in (absent.astype(np.int64), (place == RARE).astype(
-                    np.int64), logs, np.where(place == RARE, logs, 0), network.astype(np.float64))]
+                totals = [np.add.reduceat(x, starts[:-1]) for x in (absent.astype(np.int64), logs, network)]
                 parts.append((np.diff(starts), *totals))
                 missing.append(tokens[absent])
-            size, absent, rare, logs, rare_logs, network = map(np.concatenate, zip(*parts))
+            size, absent, logs, network = map(np.concatenate, zip(*parts))
             lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(absent)].astype(np.int32)),
                                              hashing.signed(np.concatenate(missing)))
             yield pa.record_batch([pa.array(row + np.arange(len(size))), batch.column("doc_id"),
-                                   *map(pa.array, (size, rare, logs, rare_logs, network)), lists],
-                                  ["row", "doc_id", "n_tokens", "rare", "logs", "rare_logs", "network", "absent"])
+                                   *map(pa.array, (size, logs, network)), lists],
+                                  ["row", "doc_id", "n_tokens", "logs", "network", "absent"])
             row += len(size)
     return run
 
@@ -240,18 +260,16 @@ def score(documents: DataFrame, model: LanguageModel, scratch: Scratch) -> DataF
     get the same scores as others.  An empty table gives no rows; other columns are ignored.
     """
     rows = scratch.keep("scored", documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _score(model.table, model.first, model.second, model.norm),
-        "row long, doc_id long, n_tokens long, rare long, logs double, rare_logs double, network double, "
-        "absent array<long>"))
+        _score(model.table, model.mass, model.first, model.second, model.norm),
+        "row long, doc_id long, n_tokens long, logs double, network double, absent array<long>"))
     absent = rows.select("row", F.explode("absent").alias("token")).join(model.counts, "token", "left")
     absent = absent.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("more"),
                                        F.count("*").alias("absent"), F.count("n").alias("known"))
     mass = float(np.log10(model.tokens + SMOOTHING * (model.distinct + 1)))
-    rare = float(np.log10(model.rare_mass))
     more = F.coalesce("more", F.lit(0.0))
     return rows.drop("absent").join(absent, "row", "left").select(
         "doc_id", "n_tokens",
         (F.col("n_tokens") - F.coalesce("absent", F.lit(0)) + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + more - F.col("n_tokens") * mass).alias("base_score"),
-        (F.col("network") + F.col("rare_logs") + more - F.col("rare") * rare).alias("score"))
+        (F.col("network") + F.col("logs") + more).alias("score"))
