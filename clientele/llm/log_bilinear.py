@@ -129,25 +129,30 @@ def _start(share: np.ndarray) -> list[np.ndarray]:
 
 def _scatter(size: int, at: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Sums of the rows that belong to one place."""
-    order, new = hashing.grouped(at, size)
-    total = np.zeros((size, rows.shape[1]), np.float32)
-    total[at[order[new]]] = np.add.reduceat(rows[order], new, axis=0)
-    return total
+    return np.stack([np.bincount(at, column, size) for column in np.ascontiguousarray(rows.T)], axis=1).astype(np.float32)
 
 
 def _learn(parameters: list[np.ndarray], seen: list[np.ndarray], share: np.ndarray, tokens, noise: np.ndarray) -> None:
-    """One step of noise-contrastive estimation with adaptive rates; the noise words serve the whole minibatch."""
+    """One step of noise-contrastive estimation with adaptive rates; the noise words serve the whole minibatch.
+
+    Rows are summed for each place before they are multiplied: there are far fewer places than tokens.
+    """
     context, turn_last, turn_second, word, bias = parameters
     target, last, second = tokens
-    wanted = context[last] @ turn_last + context[second] @ turn_second
+    wanted = (context @ turn_last)[last] + (context @ turn_second)[second]
     expected = np.log(len(noise) * share).astype(np.float32)
-    true = 1 / (1 + np.exp((wanted * word[target]).sum(axis=1) + bias[target, 0] - expected[target]))
-    false = -1 / (1 + np.exp(expected[noise] - wanted @ word[noise].T - bias[noise, 0]))
-    back = true[:, None] * word[target] + false @ word[noise]
-    by_word = _scatter(VOCABULARY, np.r_[target, noise], np.c_[
-        np.r_[true[:, None] * wanted, false.T @ wanted], np.r_[true, false.sum(axis=0)]])
-    steps = [_scatter(VOCABULARY, np.r_[last, second], np.r_[back @ turn_last.T, back @ turn_second.T]),
-             context[last].T @ back, context[second].T @ back, by_word[:, :-1], by_word[:, -1:]]
+    meant = word[target]
+    true = 1 / (1 + np.exp(np.einsum("ij,ij->i", wanted, meant) + (bias[:, 0] - expected)[target]))
+    false = -1 / (1 + np.exp((expected - bias[:, 0])[noise] - wanted @ word[noise].T))
+    meant *= true[:, None]
+    back = meant + false @ word[noise]
+    by_last, by_second = _scatter(VOCABULARY, last, back), _scatter(VOCABULARY, second, back)
+    wanted_false = false.T @ wanted
+    wanted *= true[:, None]
+    by_word, by_bias = _scatter(VOCABULARY, target, wanted), _scatter(VOCABULARY, target, true[:, None])
+    np.add.at(by_word, noise, wanted_false)
+    np.add.at(by_bias, noise, false.sum(axis=0)[:, None])
+    steps = [by_last @ turn_last.T + by_second @ turn_second.T, context.T @ by_last, context.T @ by_second, by_word, by_bias]
     for value, total, step in zip(parameters, seen, steps):
         step = step / len(target)
         total += step * step
