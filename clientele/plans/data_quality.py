@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clientele.operators import profiling
 from clientele.operators.sales import with_calendar
-from clientele.plans.common import clean, order_lines
+from clientele.plans.common import clean, lines_with_repeats, order_lines
 from clientele.session import new_output_dir
 from clientele.sources.order_lines import COPY_KEY, ORDER_LINE_COLUMNS
 from clientele.sources.sinks import write_table
@@ -40,8 +40,8 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten clean lines with the smallest row_id."""
-    return profiling.preview(clean(spark, data_dir, "order_id", "order_date", "customer_id", "category", "sales"),
-                             ["row_id", "order_id", "order_date", "customer_id", "category", "sales"])
+    cols = ["row_id", "order_id", "order_date", "customer_id", "category", "sales"]
+    return profiling.preview(lines_with_repeats(spark, data_dir).select(*cols), cols)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -210,3 +210,11 @@ def test_histogram_constant_and_edges(spark):
     df2 = spark.createDataFrame([(0.0,), (1.0,), (10.0,)], "v double")
     h2 = profiling.equal_width_histogram(df2, "v", 10).collect()
     assert h2[-1]["customers"] == 1 and h2[0]["customers"] == 1 and h2[1]["customers"] == 1
+
+
+def test_preview_counts_repeats_once_and_keeps_ties(spark):
+    rows = [(i % 40, f"v{i % 80}") for i in range(800)] + [(None, "first"), (None, "first")]
+    table = spark.createDataFrame(rows, "row_id long, value string").repartition(6)
+    got = profiling.preview(table, ["row_id", "value"], n=7).collect()
+    assert [r.row_id for r in got] == [None, 0, 0, 1, 1, 2, 2] and len(set(got)) == 7
+    assert profiling.preview(table.limit(0), ["value"]).count() == 0
