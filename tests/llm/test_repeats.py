@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from clientele.llm import jaccard_join
 from clientele.llm.jaccard_join import near_duplicate_classes
 from clientele.llm.lempel_ziv_dedup import remove_copied_passages
 from clientele.llm.suffix_bucket_dedup import remove_repeated_strings
@@ -90,3 +91,12 @@ def test_empty_table(documents):
     none = documents.limit(0)
     for job in (remove_copied_passages, remove_repeated_strings, near_duplicate_classes):
         assert job(none).count() == 0
+
+
+def test_texts_without_a_partner_are_not_dealt_out(spark):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS h").cache()
+    wanted = rows.where("id % 100 = 0")
+    kept = {r.id for r in jaccard_join._perhaps_in(rows, "h", wanted.select("h")).collect()}
+    assert kept >= set(range(0, 20_000, 100)) and len(kept) < 300
+    plan = jaccard_join._perhaps_in(rows, "h", wanted.select("h"))._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan
