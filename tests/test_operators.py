@@ -189,6 +189,14 @@ def test_silhouette_blocks_match_brute_force(spark):
     assert row["silhouette"] == pytest.approx(_brute_silhouette(pts, labels), abs=1e-10)
 
 
+def test_silhouette_copies_no_points(spark):
+    rows = [(f"c{i}", i % 2, float(i % 2 * 5), float(i % 7), 0.0) for i in range(200)]
+    df = spark.createDataFrame(rows, "aid string, cluster int, z_recency double, z_log_frequency double, "
+                                     "z_log_monetary double")
+    plan = clustering.silhouette(df, block=64)._jdf.queryExecution().toString()
+    assert "Generate" not in plan and "CoGroup" not in plan
+
+
 def test_exact_quantiles(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
     n, q = exact_quantiles(df.repartition(3), "v", (0.5, 0.9))
