@@ -45,6 +45,15 @@ def test_feed_in_parts_and_twice_equals_the_whole(spark, small_dir):
     assert ingest.applied_batches().count() == feed.select("batch_id").distinct().count()
 
 
+def test_a_delivery_writes_only_its_own_changes(spark, small_dir):
+    feed = read_line_feed(spark, small_dir)
+    ingest = FeedIngest(spark, new_output_dir(spark, "own"))
+    ingest.apply(feed.where("line_no % 2 = 1"))
+    ingest.apply(feed.limit(0))
+    assert spark.read.parquet(f"{ingest.root}/1/changes").count() > 0
+    assert spark.read.parquet(f"{ingest.root}/2/changes").count() == 0
+
+
 def test_stream_state_does_not_depend_on_grouping(spark, small_dir):
     lines = order_lines(spark, small_dir).where("row_id < 400")
     for kind in (DailyRevenue, CustomerState):
