@@ -100,3 +100,16 @@ def test_texts_without_a_partner_are_not_dealt_out(spark):
     assert kept >= set(range(0, 20_000, 100)) and len(kept) < 300
     plan = jaccard_join._perhaps_in(rows, "h", wanted.select("h"))._jdf.queryExecution().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_driver_gets_frequent_shingles_only(documents, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FREQUENT", 10)
+    received, to_pandas = [], type(documents).toPandas
+
+    def counted(rows):
+        received.append(to_pandas(rows))
+        return received[-1]
+
+    monkeypatch.setattr(type(documents), "toPandas", counted)
+    assert near_duplicate_classes(documents).count() == documents.count()
+    assert received and all(len(rows) <= 10 for rows in received)
