@@ -6,20 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.operators import profiling
+from clientele.operators.cleaning import clean_lines
 from clientele.operators.sales import with_calendar
 from clientele.plans.common import clean, lines_with_repeats, order_lines
 from clientele.session import new_output_dir
 from clientele.sources.order_lines import COPY_KEY, ORDER_LINE_COLUMNS
 from clientele.sources.sinks import write_table
 
+#: Whole lines from which one task removes copies: about 250 MB.
+LINES_PER_TASK = 200_000
+
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the clean transaction table (Parquet) and returns it, read back.
 
-    Every later analysis can start from this table instead of the raw export.
+    Every later analysis can start from this table instead of the raw export.  Whole lines are dealt out by their copy key
+    to as many tasks as the table needs, so a task's memory doesn't grow with the table.
     """
     out = new_output_dir(spark, "clean_transactions")
-    write_table(clean(spark, data_dir), out)
+    lines = order_lines(spark, data_dir)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
+    write_table(clean_lines(lines.repartition(tasks, COPY_KEY), copy_key=COPY_KEY), out)
     return spark.read.parquet(out).select(*ORDER_LINE_COLUMNS)
 
 
